@@ -88,10 +88,6 @@ def run_approx_distinct_uploaders(spark: SparkSession, tables_dir: str) -> DataF
 # ---------------------------------------------------------------- latest crawl reports
 
 
-def run_latest_video_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_videos(_videos(spark, tables_dir))
-
-
 def category_view_totals(videos: DataFrame) -> DataFrame:
     """Per non-null category at latest crawls: videos, 64-bit view total and mean known length."""
     latest = latest_videos(videos).where(F.col("category").isNotNull())
