@@ -4,10 +4,15 @@ from tally.sources.feeds import (
     FEED_FORMATS,
     LineCheck,
     feed_format,
+    load_movies,
+    load_ratings,
+    load_trips,
+    load_videos,
     parse_movie_lines,
     parse_rating_lines,
     parse_trip_lines,
     parse_video_lines,
+    project_fields,
 )
 from tally.sources.lines import base_name, read_lines, route_by_filename, select_input
 from tally.sources.tables import read_table, work_dir
@@ -17,10 +22,15 @@ __all__ = [
     "LineCheck",
     "base_name",
     "feed_format",
+    "load_movies",
+    "load_ratings",
+    "load_trips",
+    "load_videos",
     "parse_movie_lines",
     "parse_rating_lines",
     "parse_trip_lines",
     "parse_video_lines",
+    "project_fields",
     "read_lines",
     "read_table",
     "route_by_filename",
