@@ -57,3 +57,26 @@ def top_k_per_group(
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank, F.row_number().over(w).cast("int"))
     return ranked.where(F.col(rank) <= k)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """A 1-based position of every row in one total ``order``, computed without a single-task window.
+
+    Rows are range-partitioned and sorted by ``order`` (the partitioning is pinned with a checkpoint,
+    since range bounds come from sampling), numbered within each partition, and shifted by the sizes of
+    all earlier partitions. Only one count per partition reaches a single task. ``order`` must be a
+    total order (end it with a unique column) for the numbering to repeat.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, "_part")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))

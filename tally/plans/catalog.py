@@ -151,10 +151,24 @@ def run_movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_ratings_joined(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One catalog row per id, left-joined to each of its ratings (repeats repeat; orphans drop)."""
+    """One catalog row per id, left-joined to each of its ratings (repeats repeat; orphans drop).
+
+    Written as an inner join plus the unrated movies, not as one left outer join: a hot movie id makes
+    one partition of the ratings side huge, and adaptive execution can split a skewed partition on
+    either side of an inner join but not on the outer side's partner of a left join. The unrated
+    movies come from an anti-join against the distinct rated ids, which is small.
+    """
     one = one_movie_per_id(movies)
     r = ratings.select("movie_id", "user_id", "rating", "rated_at")
-    return join_ratings(one, r).select("movie_id", "title", "genres", "user_id", "rating", "rated_at")
+    cols = ["movie_id", "title", "genres", "user_id", "rating", "rated_at"]
+    rated = one.join(r, "movie_id", "inner").select(*cols)
+    unrated = one.join(r.select("movie_id").distinct(), "movie_id", "left_anti").select(
+        "movie_id", "title", "genres",
+        F.lit(None).cast("bigint").alias("user_id"),
+        F.lit(None).cast("double").alias("rating"),
+        F.lit(None).cast("timestamp_ntz").alias("rated_at"),
+    )
+    return rated.unionByName(unrated)
 
 
 MOVIE_RATINGS_JOINED_SQL = """

@@ -22,9 +22,14 @@ def _videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "videos")
 
 
-def latest_videos(videos: DataFrame) -> DataFrame:
-    """One row per video id: its latest crawl, all columns unchanged."""
-    return latest_per_key(videos.select(*VIDEO_COLUMNS), ["video_id"], ["crawl_date"])
+def latest_videos(videos: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per video id: its latest crawl, with ``columns`` (default: all) unchanged.
+
+    Naming only the columns a report needs keeps the rest (notably the related-id lists) out of the
+    aggregation and its shuffle.
+    """
+    cols = VIDEO_COLUMNS if columns is None else ["video_id", *[c for c in columns if c not in ("video_id", "crawl_date")], "crawl_date"]
+    return latest_per_key(videos.select(*cols), ["video_id"], ["crawl_date"])
 
 
 _LATEST_VIDEOS_SQL = """
@@ -90,7 +95,7 @@ def run_approx_distinct_uploaders(spark: SparkSession, tables_dir: str) -> DataF
 
 def category_view_totals(videos: DataFrame) -> DataFrame:
     """Per non-null category at latest crawls: videos, 64-bit view total and mean known length."""
-    latest = latest_videos(videos).where(F.col("category").isNotNull())
+    latest = latest_videos(videos, ["category", "views", "length"]).where(F.col("category").isNotNull())
     return latest.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_videos"),
         F.sum("views").cast("bigint").alias("views"),
@@ -111,7 +116,7 @@ def run_category_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_videos_per_category(videos: DataFrame, k: int = 10) -> DataFrame:
     """Per non-null category, the K most viewed videos at their latest crawl (ties: smaller id)."""
-    latest = latest_videos(videos).where(F.col("category").isNotNull())
+    latest = latest_videos(videos, ["category", "uploader", "views"]).where(F.col("category").isNotNull())
     ranked = top_k_per_group(
         latest.select("category", "video_id", "uploader", "views"),
         ["category"],
@@ -136,7 +141,7 @@ def run_top_videos_per_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 def uploader_stats(videos: DataFrame) -> DataFrame:
     """Per uploader at latest crawls: videos, views, mean rating of rated videos, distinct categories."""
-    latest = latest_videos(videos)
+    latest = latest_videos(videos, ["uploader", "views", "rating", "ratings", "category"])
     return latest.groupBy("uploader").agg(
         F.count(F.lit(1)).alias("n_videos"),
         F.sum("views").cast("bigint").alias("views"),
@@ -159,7 +164,7 @@ def run_uploader_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_category_ratings(videos: DataFrame) -> DataFrame:
     """Per non-null category at latest crawls: total ratings and the ratings-weighted mean rating."""
-    latest = latest_videos(videos).where(F.col("category").isNotNull())
+    latest = latest_videos(videos, ["category", "rating", "ratings"]).where(F.col("category").isNotNull())
     agg = latest.groupBy("category").agg(
         F.sum(F.col("ratings").cast("bigint")).alias("total_ratings"),
         F.sum(F.col("rating") * F.col("ratings")).alias("_w"),
@@ -182,7 +187,7 @@ def run_weighted_category_ratings(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_view_median_by_category(videos: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per non-null category at latest crawls: exact video count, approximate median and p90 of views."""
-    latest = latest_videos(videos).where(F.col("category").isNotNull())
+    latest = latest_videos(videos, ["category", "views"]).where(F.col("category").isNotNull())
     agg = latest.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_videos"),
         F.percentile_approx("views", [0.5, 0.9], accuracy).alias("q"),
@@ -232,7 +237,7 @@ def related_video_edges(videos: DataFrame) -> DataFrame:
 
     A target is crawled when it equals any ``video_id`` of any crawl.
     """
-    latest = latest_videos(videos).select("video_id", "related_ids")
+    latest = latest_videos(videos, ["related_ids"]).select("video_id", "related_ids")
     links = latest.select("video_id", F.explode("related_ids").alias("related_id")).where(
         F.col("related_id").isNotNull()
     ).distinct()

@@ -63,3 +63,16 @@ def test_top_k_is_a_sorted_cut(spark, rows, k):
     full = sorted(((r.score, r.key) for r in df.collect()), key=lambda x: (-x[0], x[1]))
     got = [(r.score, r.key) for r in top_k(df, "score", k, ["key"]).collect()]
     assert got == full[:k]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.text(alphabet="abcxyz", min_size=1, max_size=3)),
+                min_size=1, max_size=40, unique_by=lambda r: r[1]))
+def test_global_row_number_is_sorted_position(spark, rows):
+    from tally.operators.ranking import global_row_number
+
+    df = spark.createDataFrame(rows, "score int, key string")
+    order = [F.col("score").desc(), F.col("key").asc()]
+    got = sorted((r.place, r.score, r.key) for r in global_row_number(df, order, "place").collect())
+    want = [(i + 1, s, k) for i, (s, k) in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))]
+    assert got == want
