@@ -8,7 +8,7 @@ used to decide when to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -22,17 +22,18 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-5,
     max_iter: int = 200,
-    check_every: int = 5,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly; ranks sum to 1.
 
     Iterates ``x(v) = (1 - d) / N + d * sum_{u->v} x(u) / outdeg(u)`` and lets dangling mass leak; with
     uniform teleport and uniform dangling redistribution the true ranks are exactly ``x / sum(x)``, so no
     global sum is needed inside the loop. Stops when no rank changed by more than ``tol`` relative in
-    one step (checked every ``check_every`` steps), then normalizes once.
+    one step, then normalizes once.
 
-    Edges are hash-partitioned by source and kept cached; the rank table is partitioned the same way, so
-    each step shuffles only the per-target contributions.
+    Each step is one job: the new ranks are checkpointed (cutting lineage, so plans stay small and a
+    lost executor replays one step at most) while observed metrics measure the largest change in the
+    same pass. Edges are hash-partitioned by source and cached; the rank table is partitioned the same
+    way, so a step shuffles only the per-target contributions.
     """
     n_parts = _partitions(edges)
     n = nodes.count()
@@ -40,28 +41,28 @@ def pagerank(
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     state = (
         nodes.select("id").join(out.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank"),
-                F.lit(0.0).alias("prev"))
+        .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank"))
         .repartition(n_parts, "id")
         .checkpoint(eager=True)
     )
     links = edges.select("src", "dst").repartition(n_parts, "src").persist()
     try:
-        for step in range(1, max_iter + 1):
+        for _ in range(max_iter):
             shares = state.where(F.col("outdeg") > 0).select(
                 F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share")
             )
             incoming = links.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inc"))
-            state = state.join(incoming, "id", "left").select(
+            stepped = state.join(incoming, "id", "left").select(
                 "id", "outdeg",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("prev"),
             )
-            if step % check_every == 0 or step == max_iter:
-                state = state.checkpoint(eager=True)
-                change = state.select(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-                if change is None or change < tol:
-                    break
+            watch = Observation("pagerank_step")
+            observed = stepped.observe(watch, F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"))
+            state = observed.select("id", "outdeg", "rank").checkpoint(eager=True)
+            change = watch.get.get("change")
+            if change is None or change < tol:
+                break
         total = state.select(F.sum("rank")).first()[0]
         return state.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
     finally:
