@@ -126,3 +126,14 @@ def test_loaders_split_every_line_once(spark, scratch):
         assert quarantined.count() == bad.where(F.col("format") == fmt).count()
         total = fl.where(feeds.feed_format("path") == fmt).count()
         assert good + quarantined.count() == total
+
+
+def test_rating_time_is_utc_wall_clock_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = parse_rating_lines(lines(spark, ["1::9::4::1600000000", "1::9::4::x"])).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert str(row[0].rated_at) == "2020-09-13 12:26:40"
+    assert row[1].rated_at is None and row[1].is_valid
