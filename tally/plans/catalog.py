@@ -557,3 +557,41 @@ def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def run_approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_raters(_ratings(spark, tables_dir))
+
+
+def rating_revisions(ratings: DataFrame) -> DataFrame:
+    """Users who rated one movie again with another value: the first and the last value and when.
+
+    Per (user_id, movie_id) with at least two distinct non-null ratings; ``n_ratings`` counts every
+    row of the pair (repeats included), first and last follow ``rated_at`` (then ``loaded_at``).
+    """
+    rated = ratings.where(F.col("rating").isNotNull())
+    order = F.struct("rated_at", "loaded_at", "rating")
+    per_pair = rated.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("rating").alias("n_values"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+    )
+    return per_pair.where(F.col("n_values") >= 2).select(
+        "user_id", "movie_id", "n_ratings",
+        F.col("_first.rating").alias("first_rating"), F.col("_last.rating").alias("last_rating"),
+        F.col("_first.rated_at").alias("first_rated_at"), F.col("_last.rated_at").alias("last_rated_at"),
+    )
+
+
+RATING_REVISIONS_SQL = """
+WITH r AS (SELECT * FROM ratings WHERE rating IS NOT NULL),
+p AS (SELECT user_id, movie_id FROM r GROUP BY 1, 2 HAVING count(DISTINCT rating) >= 2),
+o AS (SELECT r.*, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at, loaded_at, rating) AS up,
+             row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, loaded_at DESC, rating DESC) AS down,
+             count(*) OVER (PARTITION BY user_id, movie_id) AS n
+      FROM r JOIN p USING (user_id, movie_id))
+SELECT a.user_id, a.movie_id, a.n AS n_ratings, a.rating AS first_rating, b.rating AS last_rating,
+       a.rated_at AS first_rated_at, b.rated_at AS last_rated_at
+FROM o a JOIN o b ON a.user_id = b.user_id AND a.movie_id = b.movie_id AND a.up = 1 AND b.down = 1
+"""
+
+
+def run_rating_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rating_revisions(_ratings(spark, tables_dir))
