@@ -30,29 +30,36 @@ def _stream_run(spark: SparkSession, tables_dir: str, table: str, name: str) ->
 
 
 def run_genre_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre counts kept current over the catalog table read as a stream."""
     return streams.genre_counts_stream(_stream_run(spark, tables_dir, "movies", "genre-counts-stream"))
 
 
 def run_weekday_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and vehicles per base and weekday kept current over the trip reports read as a stream."""
     return streams.weekday_totals_stream(_stream_run(spark, tables_dir, "trips", "weekday-totals-stream"))
 
 
 def run_movie_mean_ratings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count and mean rating per movie id over the ratings read as a stream."""
     return streams.movie_mean_ratings_stream(_stream_run(spark, tables_dir, "ratings", "movie-means-stream"))
 
 
 def run_hourly_rating_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings per clock hour of rating time over the ratings read as a stream, late rows included."""
     return streams.hourly_rating_counts_stream(_stream_run(spark, tables_dir, "ratings", "hourly-stream"))
 
 
 def run_watermarked_rating_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rating counts that close an hour one day of event time after it ends."""
     run = _stream_run(spark, tables_dir, "ratings", "watermarked-stream")
     return streams.watermarked_rating_counts_stream(run, lateness="1 day")
 
 
 def run_video_snapshot_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A current-listing table of videos merged batch by batch from the listings read as a stream."""
     return streams.video_snapshot_upsert_stream(_stream_run(spark, tables_dir, "videos", "video-upsert-stream"))
 
 
 def run_top_categories_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-rated video categories, recomputed after every batch of listings."""
     return streams.top_categories_stream(_stream_run(spark, tables_dir, "videos", "top-categories-stream"), k=5)
