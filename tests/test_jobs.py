@@ -261,3 +261,21 @@ def test_output_inside_input_is_refused(spark, scratch):
     with pytest.raises(ValueError):
         jobs.genre_count_job(read_lines(spark, folder), os.path.join(folder, "out"), [folder])
     assert os.path.exists(os.path.join(folder, "movies.dat"))
+
+
+def test_repeated_genre_counts_twice_and_pipes_only_give_nothing(spark, scratch):
+    src = write(scratch, "movies.dat", "1::A::X|X\n2::B::|||\n3::C::|X\n")
+    out = os.path.join(scratch, "out")
+    jobs.genre_count_job(read_lines(spark, src), out, [src])
+    assert read_output(out) == ["X\t3"]
+    tuples = os.path.join(scratch, "tuples")
+    jobs.genre_tuple_count_job(read_lines(spark, src), tuples, [src])
+    assert sorted(read_output(tuples)) == ["(,1)", "(X,3)"]
+
+
+def test_two_ids_with_one_title_stay_two_rows(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    write(folder, "movies.dat", "1::Same (2000)::Fantasy\n2::Same (2000)::Fantasy\n")
+    write(folder, "ratings.dat", "1::1::4::1\n1::2::2::1\n")
+    rows = jobs.top_movies_from_lines(read_lines(spark, folder), k=5).collect()
+    assert sorted((r.movie_id, r.avg_rating) for r in rows) == [("1", 4.0), ("2", 2.0)]
