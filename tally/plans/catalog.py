@@ -87,9 +87,16 @@ def run_genre_counts_keep_empty(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def scored_movies(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFrame:
-    """Catalog movies whose genres contain ``genre``, each with its rounded mean rating (0.0 unrated)."""
-    one = filter_contains(one_movie_per_id(movies), "genres", genre)
-    per_movie = rating_sums_by_movie(ratings)
+    """Catalog movies whose genres contain ``genre``, each with its rounded mean rating (0.0 unrated).
+
+    Only an id with at least one catalog row containing ``genre`` can qualify, and that test is pushed
+    into the catalog scan. Ratings are cut down to those candidate ids (a semi-join, broadcast when the
+    candidate list is small) before they are aggregated, so ratings of other movies never reach the
+    shuffle. The genre test itself still runs on the one row kept per id.
+    """
+    candidates = filter_contains(movies.select("movie_id", "genres"), "genres", genre).select("movie_id").distinct()
+    one = filter_contains(one_movie_per_id(movies.join(candidates, "movie_id", "left_semi")), "genres", genre)
+    per_movie = rating_sums_by_movie(ratings.join(candidates, "movie_id", "left_semi"))
     joined = join_ratings(one, per_movie)
     mean = F.coalesce(F.col("sum_rating") / F.col("n_ratings"), F.lit(0.0))
     return joined.select("movie_id", "title", round_tenth(mean).alias("avg_rating"))
