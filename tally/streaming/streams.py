@@ -15,6 +15,7 @@ query with a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -59,7 +60,7 @@ class StreamRun:
             df.writeStream.outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(batch)
-            .queryName(name)
+            .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
             .trigger(availableNow=True)
             .start()
         )
