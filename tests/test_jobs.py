@@ -279,3 +279,13 @@ def test_two_ids_with_one_title_stay_two_rows(spark, scratch):
     write(folder, "ratings.dat", "1::1::4::1\n1::2::2::1\n")
     rows = jobs.top_movies_from_lines(read_lines(spark, folder), k=5).collect()
     assert sorted((r.movie_id, r.avg_rating) for r in rows) == [("1", 4.0), ("2", 2.0)]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from tally.__main__ import main
+
+    src = write(scratch, "trips.csv", TRIPS)
+    out = os.path.join(scratch, "out")
+    assert main(["weekday-trips", src, out]) == 0
+    assert read_output(out)[0] == "B001,FRI\t50,5"
+    assert main(["top-video-categories", src, os.path.join(scratch, "bad"), "--k", "0"]) == 1
