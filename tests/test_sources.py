@@ -137,3 +137,18 @@ def test_rating_time_is_utc_wall_clock_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert str(row[0].rated_at) == "2020-09-13 12:26:40"
     assert row[1].rated_at is None and row[1].is_valid
+
+
+def test_select_input_and_route_one_folder(spark):
+    from tally.sources import select_input
+
+    rows = [("landing/a/movies_1/movies.dat", 1, "1::A::X"), ("landing/a/movies_1/ratings.dat", 1, "1::1::4"),
+            ("landing/a/movies_10/movies.dat", 1, "2::B::Y"), ("landing/a/movies_1/.part", 1, "x"),
+            ("landing/a/movies_1/_SUCCESS", 1, "")]
+    fl = spark.createDataFrame(rows, "path string, line_no long, value string")
+    picked = {r.path for r in select_input(fl, "landing/a/movies_1").collect()}
+    assert "landing/a/movies_10/movies.dat" not in picked and len(picked) == 4
+    assert {r.path for r in select_input(fl, ["landing/a/movies_10/movies.dat"]).collect()} == {
+        "landing/a/movies_10/movies.dat"}
+    routed = {(r.path, r.kind) for r in feeds.route_movie_folder(fl, "landing/a/movies_1/").collect()}
+    assert routed == {("landing/a/movies_1/movies.dat", "movies"), ("landing/a/movies_1/ratings.dat", "ratings")}
