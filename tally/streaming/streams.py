@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,17 +158,19 @@ def watermarked_rating_counts_stream(run: StreamRun, lateness: str = "1 day") ->
         "n",
         "avg_rating",
     )
-    table = SnapshotTable(run.spark, run.target, ["window_start"], ["_batch"])
-
+    # Append mode emits each closed hour exactly once, so every batch writes only its own rows into a
+    # folder named after the batch; a replayed batch overwrites its folder with the same rows.
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(with_batch(batch, batch_id), version=batch_id + 1)
+        batch.write.mode("overwrite").parquet(f"{run.target}/batch={batch_id:08d}")
 
     _run(run.start(hourly, write, "append", "watermarked_hourly_ratings"))
-    current = table.read()
-    if current is None:
-        return run.spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, n bigint, "
-                                             "avg_rating double")
-    return current.select("window_start", "window_end", "n", "avg_rating")
+    columns = "window_start timestamp_ntz, window_end timestamp_ntz, n bigint, avg_rating double"
+    try:
+        written = run.spark.read.schema(columns + ", batch bigint").parquet(run.target)
+    except AnalysisException:
+        # No batch has run yet, so no folder exists.
+        return run.spark.createDataFrame([], columns)
+    return written.select("window_start", "window_end", "n", "avg_rating")
 
 
 def top_categories_stream(run: StreamRun, k: int = 5) -> DataFrame:
