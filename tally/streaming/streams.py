@@ -39,6 +39,7 @@ class StreamRun:
     target: str
     pattern: str | None = None
     max_files_per_trigger: int | None = None
+    state_partitions: int | None = None
 
     def read(self) -> DataFrame:
         """The source folder as a file stream (only files matching ``pattern`` when given).
@@ -57,14 +58,27 @@ class StreamRun:
         return reader.parquet(self.source)
 
     def start(self, df: DataFrame, batch: Callable[[DataFrame, int], None], mode: str, name: str):
-        return (
+        """Start the query; ``state_partitions`` (when set) fixes the state store's partition count.
+
+        The count is taken from ``spark.sql.shuffle.partitions`` when a checkpoint is first used and
+        kept for its whole life, so it is set only while the query starts and then restored.
+        """
+        writer = (
             df.writeStream.outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(batch)
             .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
             .trigger(availableNow=True)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, before)
 
 
 def _run(query) -> None:
