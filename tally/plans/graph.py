@@ -15,7 +15,11 @@ from tally.sources.tables import read_table
 
 
 def video_graph(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes(id), edges(src, dst))`` of the related-video links."""
+    """``(nodes(id), edges(src, dst))`` of the related-video links, checkpointed.
+
+    Both come from the latest crawl of every video, a shuffle of the whole listing table; iterative
+    algorithms read them many times, so they are written once to the checkpoint folder.
+    """
     links = related_video_edges(videos)
     edges = links.where(F.col("video_id") != F.col("related_id")).select(
         F.col("video_id").alias("src"), F.col("related_id").alias("dst")
@@ -23,7 +27,7 @@ def video_graph(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = videos.select(F.col("video_id").alias("id")).unionByName(
         links.select(F.col("related_id").alias("id"))
     ).distinct()
-    return nodes, edges
+    return nodes.checkpoint(eager=True), edges.checkpoint(eager=True)
 
 
 def related_video_pagerank(videos: DataFrame, tol: float = 1e-4) -> DataFrame:
