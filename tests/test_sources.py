@@ -152,3 +152,9 @@ def test_select_input_and_route_one_folder(spark):
         "landing/a/movies_10/movies.dat"}
     routed = {(r.path, r.kind) for r in feeds.route_movie_folder(fl, "landing/a/movies_1/").collect()}
     assert routed == {("landing/a/movies_1/movies.dat", "movies"), ("landing/a/movies_1/ratings.dat", "ratings")}
+
+
+def test_out_of_range_rating_time_is_null_not_an_error(spark):
+    got = parse_rating_lines(lines(spark, ["1::9::4::99999999999999999", "1::9::4::-1"])).collect()
+    assert got[0].is_valid and got[0].rated_at is None
+    assert str(got[1].rated_at) == "1969-12-31 23:59:59"
