@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> int:
+    """Partitions for ``rows`` rows: about ``rows_per_partition`` each, at most the session's shuffle
+    partitions. Explicit repartitioning is not coalesced by adaptive execution, so it is sized here."""
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-rows // rows_per_partition)))
 
 
 def pagerank(
@@ -35,8 +38,8 @@ def pagerank(
     same pass. Edges are hash-partitioned by source and cached; the rank table is partitioned the same
     way, so a step shuffles only the per-target contributions.
     """
-    n_parts = _partitions(edges)
     n = nodes.count()
+    n_parts = _partitions(edges, max(n, edges.count()))
     base = (1.0 - damping) / n
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     state = (
