@@ -24,9 +24,29 @@ FROM ratings GROUP BY 1, 2
 """
 
 
-def _stream_run(spark: SparkSession, tables_dir: str, table: str, name: str) -> streams.StreamRun:
+def _source_bytes(spark: SparkSession, folder: str, pattern: str) -> int:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return sum(status.getLen() for status in found) if found else 0
+
+
+def _stream_run(spark: SparkSession, tables_dir: str, table: str, name: str,
+                bytes_per_state_partition: int = 32 << 20) -> streams.StreamRun:
+    """A stream over one table file, with a fresh checkpoint and result folder.
+
+    The state store's partition count is fixed when a checkpoint starts; it is sized from the
+    source's bytes (at most the session's shuffle partitions) so a small table does not pay for a
+    cluster-sized state store in every micro-batch.
+    """
     root = work_dir(spark, name)
-    return streams.StreamRun(spark, tables_dir, root + "/checkpoint", root + "/result", pattern=f"{table}.parquet")
+    pattern = f"{table}.parquet"
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = _source_bytes(spark, tables_dir, pattern)
+    state = max(1, min(most, -(-size // bytes_per_state_partition)))
+    return streams.StreamRun(spark, tables_dir, root + "/checkpoint", root + "/result", pattern=pattern,
+                             state_partitions=state)
 
 
 def run_genre_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
