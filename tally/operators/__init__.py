@@ -5,20 +5,27 @@ from tally.operators.joins import join_ratings
 from tally.operators.latest import latest_per_key, one_movie_per_id
 from tally.operators.ranking import (
     check_k,
+    global_row_number,
     ranked_top_k,
     sort_by_key,
     sort_by_score,
     top_k,
     top_k_per_group,
 )
+from tally.operators.similarity import column_dot_products, cosine_top_k
+from tally.operators.snapshots import SnapshotTable
 from tally.operators.tokens import explode_tokens, filter_contains, genre_set, tokens
 
 __all__ = [
+    "SnapshotTable",
     "check_k",
+    "column_dot_products",
+    "cosine_top_k",
     "count_by",
     "explode_tokens",
     "filter_contains",
     "genre_set",
+    "global_row_number",
     "join_ratings",
     "latest_per_key",
     "mean_by",
