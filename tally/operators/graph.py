@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tally.operators.joins import splittable
 
-def _partitions(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> int:
-    """Partitions for ``rows`` rows: about ``rows_per_partition`` each, at most the session's shuffle
-    partitions. Explicit repartitioning is not coalesced by adaptive execution, so it is sized here."""
-    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, -(-rows // rows_per_partition)))
+
+def _partitions(rows: int, rows_per_partition: int = 200_000) -> int:
+    """Partitions for ``rows`` rows, about ``rows_per_partition`` each. Explicit repartitioning is not
+    coalesced by adaptive execution, so it is sized here."""
+    return max(1, -(-rows // rows_per_partition))
 
 
 def pagerank(
@@ -31,7 +32,7 @@ def pagerank(
     Iterates ``x(v) = (1 - d) / N + d * sum_{u->v} x(u) / outdeg(u)`` and lets dangling mass leak; with
     uniform teleport and uniform dangling redistribution the true ranks are exactly ``x / sum(x)``, so no
     global sum is needed inside the loop. Stops when no rank changed by more than ``tol`` relative in
-    one step, then normalizes once.
+    one step, then normalizes once; raises ``RuntimeError`` if that takes more than ``max_iter`` steps.
 
     Each step is one job: the new ranks are checkpointed (cutting lineage, so plans stay small and a
     lost executor replays one step at most) while observed metrics measure the largest change in the
@@ -39,7 +40,7 @@ def pagerank(
     way, so a step shuffles only the per-target contributions.
     """
     n = nodes.count()
-    n_parts = _partitions(edges, max(n, edges.count()))
+    n_parts = _partitions(max(n, edges.count()))
     base = (1.0 - damping) / n
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     state = (
@@ -66,6 +67,8 @@ def pagerank(
             change = watch.get.get("change")
             if change is None or change < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
         total = state.select(F.sum("rank")).first()[0]
         return state.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
     finally:
@@ -78,29 +81,40 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (SoCC 2014), which converge in O(log^2 n) rounds; each step is one aggregate and one join.
     Edges are kept as ``(hi, lo)`` pairs with ``hi > lo``. At the fixed point every component is a star
-    around its smallest node. Returns ``(id, component)``.
+    around its smallest node: each ``hi`` has one ``lo``, and no ``lo`` is a ``hi``. Raises
+    ``RuntimeError`` if that is not reached in ``max_rounds``. Returns ``(id, component)``.
     """
     e = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).where(
         F.col("hi") != F.col("lo")
     ).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-        # A star forest has no edge whose smaller end is itself the larger end of another edge.
-        centers = e.select(F.col("hi").alias("lo")).distinct()
-        if e.join(centers, "lo", "left_semi").limit(1).count() == 0:
+        if _is_star_forest(e):
             break
-    label = e.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component"))
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+    else:
+        if not _is_star_forest(e):
+            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    label = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     joined = nodes.select("id").join(label, "id", "left")
     return joined.select("id", F.coalesce("component", "id").alias("component"))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """Whether every ``hi`` has exactly one ``lo`` and no ``lo`` is itself a ``hi``."""
+    ends = e.select(F.col("hi").alias("id"), F.lit(1).alias("above"), F.lit(0).alias("below")).unionByName(
+        e.select(F.col("lo").alias("id"), F.lit(0).alias("above"), F.lit(1).alias("below"))
+    )
+    per_node = ends.groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return per_node.where(F.col("above") + F.col("below") > 1).where(F.col("above") > 0).isEmpty()
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's closed neighbourhood."""
     sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return sym.join(low, "u").where(F.col("v") > F.col("u")).select(
+    return sym.join(splittable(low), "u").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("hi"), F.col("m").alias("lo")
     ).distinct()
 
@@ -108,7 +122,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and all its smaller neighbours to the smallest of them."""
     low = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = e.join(low, "hi")
+    joined = e.join(splittable(low), "hi")
     moved = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     center = low.select("hi", F.col("m").alias("lo"))
     return moved.unionByName(center).distinct()

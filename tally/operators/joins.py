@@ -1,4 +1,4 @@
-"""The movie-to-ratings join."""
+"""The movie-to-ratings join, and help for joins on hot keys."""
 
 from __future__ import annotations
 
@@ -13,3 +13,14 @@ def join_ratings(movies: DataFrame, ratings: DataFrame, on: str = "movie_id") ->
     partitions of a sort-merge join.
     """
     return movies.join(ratings, on=on, how="left")
+
+
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """The rows of a table that was aggregated by the key it will be joined on, dealt out once more.
+
+    Spark joins such a table in place, without a new shuffle, and then cannot split a hot key of the other
+    side. After one more (small) exchange both sides of the join are plain shuffles, so adaptive execution
+    may split the hot partition.
+    """
+    n = int(aggregated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return aggregated.repartition(n)

@@ -3,6 +3,7 @@
 import collections
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tally.operators import graph
@@ -59,6 +60,21 @@ def test_long_chain_converges(spark):
     assert labels == {"n000"}
 
 
+def test_path_through_larger_ids_is_one_component(spark):
+    path = ["a", "y", "m", "z", "c"]
+    nodes = spark.createDataFrame([(i,) for i in path], "id string")
+    edges = spark.createDataFrame(list(zip(path[:-1], path[1:])), "src string, dst string")
+    assert {r.component for r in graph.connected_components(nodes, edges).collect()} == {"a"}
+
+
+def test_unsettled_loops_raise(spark):
+    nodes, edges = frames(spark)
+    with pytest.raises(RuntimeError):
+        graph.connected_components(nodes, edges, max_rounds=0)
+    with pytest.raises(RuntimeError):
+        graph.pagerank(nodes, edges, tol=1e-12, max_iter=1)
+
+
 def test_bounded_hops(spark):
     _, edges = frames(spark)
     seeds = spark.createDataFrame([("d",)], "id string")
