@@ -13,8 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -66,7 +66,7 @@ def split_words(column: pa.Array, fold_case: bool = False) -> Words:
     if fold_case:
         data = _LOWER[data]
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     texts = offsets[:-1][np.diff(offsets) > 0]
     before, after = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
@@ -74,10 +74,10 @@ def split_words(column: pa.Array, fold_case: bool = False) -> Words:
     after[texts[1:] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    return Words(data, starts, ends, _hash_ranges(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, hash_ranges(data, starts, ends), np.searchsorted(starts, offsets))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash ``data[start:end]`` eight bytes at a time, all ranges side by side."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     lanes = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
