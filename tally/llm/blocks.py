@@ -7,7 +7,8 @@ of its blocks meet in a task of their own, so no task ever holds a whole hot gro
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.sources import work_dir
@@ -23,6 +24,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def perhaps_in(rows: DataFrame, column: str, keys: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The rows whose integer ``column`` may be among the keys (a table of one column), ahead of a join on it.
+
+    Keys set bits of a map whose size is fixed, 8 MB, whatever their number. Rows that match no set bit have no
+    partner and need not be shuffled; the join itself drops those that pass by chance.
+    """
+    place = F.pmod(F.xxhash64(F.col(keys.columns[0]).cast("long")), F.lit(bits))
+    filled = np.zeros(bits // 8, dtype=np.uint8)
+    for r in keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("map")).toLocalIterator():
+        # Bucket 0 holds place 0 alone, and the others the 32,768 places up to a multiple of that.
+        at = (r["part"] % (bits // 32768)) * 4096
+        filled[at:at + 4096] |= np.frombuffer(r["map"], dtype=np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(filled)
+
+    @F.arrow_udf("boolean")
+    def found(part: pa.Array, position: pa.Array) -> pa.Array:
+        at = (part.to_numpy() % (bits // 32768)) * 32768 + position.to_numpy()
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    own = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bits))
+    return rows.where(F.col(column).isNotNull()).where(found(F.bitmap_bucket_number(own), F.bitmap_bit_position(own)))
+
+
 def in_blocks(rows: DataFrame, key: str, spread: str, weight: Column, total: int, block: int) -> DataFrame:
     """Rows with task columns ``bin, left, right`` and ``own`` (the row's own block).
 
@@ -74,7 +99,3 @@ class Linked:
             np.minimum.at(self.labels, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
             while (up := self.labels[self.labels] != self.labels).any():
                 self.labels = np.where(up, self.labels[self.labels], self.labels)
-
-
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.blocks import TASK, Linked, in_blocks, pairs_within, stored
+from tally.llm.blocks import TASK, Linked, in_blocks, pairs_within, perhaps_in, stored
 from tally.llm.words import mix, run_hashes, slices, split_words
 from tally.operators.graph import connected_components
 from tally.operators.joins import splittable
@@ -191,7 +191,7 @@ def _families(sketches: DataFrame, similarity: float) -> DataFrame:
     members = sketches.select(F.explode("bands").alias("bucket"), "doc_id")
     shared = stored(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-buckets")
     total = shared.agg(F.sum("n")).first()[0] or 0
-    met = members.join(shared, "bucket").join(sketches.select("doc_id", "signature"), "doc_id")
+    met = perhaps_in(members, "bucket", shared.select("bucket")).join(shared, "bucket").join(sketches.select("doc_id", "signature"), "doc_id")
     ties = stored(in_blocks(met, "bucket", "doc_id", F.col("n"), total, BUCKET_BLOCK).groupBy(*TASK).applyInPandas(
         _alike(similarity - 5 * error), "src long, dst long"), "possible-links")
     ends = ties.select(F.col("src").alias("id")).union(ties.select("dst")).distinct()
@@ -205,7 +205,7 @@ def _links(docs: DataFrame, sketches: DataFrame, families: DataFrame, size: int,
     weights = weighed.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     members = stored(families.join(splittable(weights), "family"), "family-weights")
     total = weighed.agg(F.sum("n_shingles")).first()[0] or 0
-    texts = docs.join(members, "doc_id")
+    texts = perhaps_in(docs, "doc_id", members.select("doc_id")).join(members, "doc_id")
     return stored(
         in_blocks(texts, "family", "doc_id", F.col("weight"), total, SHINGLE_BLOCK).groupBy(*TASK).applyInPandas(
             _confirm(size, similarity), "src long, dst long"), "links")
