@@ -142,16 +142,14 @@ def _tokens(rank_lines: bytes) -> dict[int, bytes]:
     return Merges(rank_lines).tokens
 
 
-def encode_column(column: pa.Array, rank_lines: bytes) -> Ragged:
-    """The token ids of every text of a column."""
+def encode_column(column: pa.Array, rank_lines: bytes, rows: int = 500) -> Iterator[Ragged]:
+    """The token ids of every text of a column, ``rows`` texts at a time."""
     split = split_texts(column)
     encoded = list(_encoder(rank_lines)(split.words))
     offsets = np.cumsum([0, *map(len, encoded)]) // 4
-    by_word = Ragged(np.frombuffer(b"".join(encoded), dtype="<i4"), offsets)
-    by_piece = by_word.take(split.pieces.values)
+    by_piece = Ragged(np.frombuffer(b"".join(encoded), dtype="<i4"), offsets).take(split.pieces.values)
     pieces = Ragged(by_piece.values, by_piece.offsets[split.pieces.offsets])
-    by_text = pieces.take(split.texts.values)
-    return Ragged(by_text.values, by_text.offsets[split.texts.offsets])
+    yield from pieces.take_rows(split.texts, rows)
 
 
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,12 +163,12 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", 16 << 20):
-            ids, offsets = encode_column(rows.column("text"), ranks.value)
-            for at in range(0, len(rows), 1000):
-                to = min(at + 1000, len(rows))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(offsets[at:to + 1] - offsets[at], pa.int32()), pa.array(ids[offsets[at]:offsets[to]]))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id")[at:to], lists], names=["doc_id", "ids"])
+            at = 0
+            for ids, offsets in encode_column(rows.column("text"), ranks.value):
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id").slice(at, len(lists)), lists], names=["doc_id", "ids"])
+                at += len(lists)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

@@ -51,15 +51,16 @@ def _encoder(model_file: bytes) -> Remembered:
     return Remembered(encode)
 
 
-def token_ids(column: pa.Array, model_file: bytes) -> Ragged:
+def token_ids(column: pa.Array, model_file: bytes) -> Iterator[np.ndarray]:
     """Ids of every text, for a model that drops white space: each distinct word is encoded once."""
     words = split_words(column)
     _, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
     whole = words.data.tobytes()
     distinct = [whole[lo:hi].decode() for lo, hi in zip(words.starts[first].tolist(), words.ends[first].tolist())]
     encoded = list(_encoder(model_file)(distinct))
-    by_word = Ragged(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum([0, *map(len, encoded)]) // 4).take(number)
-    return Ragged(by_word.values, by_word.offsets[words.first])
+    by_word = Ragged(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum([0, *map(len, encoded)]) // 4)
+    for ids, offsets in by_word.take_rows(Ragged(number, words.first), 500):
+        yield from np.split(ids, offsets[1:-1])
 
 
 def token_pieces(
@@ -76,10 +77,9 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype="<u4")
         for rows in slices(batches, "text", 16 << 20):
-            values, offsets = token_ids(rows.column("text"), model.value)
             owner, pieces = [], []
-            for i, (lo, hi) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                ids = np.concatenate([values[lo:hi], end])
+            for i, ids in enumerate(token_ids(rows.column("text"), model.value)):
+                ids = np.concatenate([ids, end])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     owner.append(i)

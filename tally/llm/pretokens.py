@@ -6,7 +6,7 @@ space, and every piece can be split, and encoded, on its own. Most pieces of a c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,15 @@ class Ragged(NamedTuple):
         lengths = np.diff(self.offsets)[rows]
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         shift = np.repeat(self.offsets[rows] - offsets[:-1], lengths)
-        return Ragged(self.values[np.arange(offsets[-1]) + shift], offsets)
+        shift += np.arange(offsets[-1])
+        return Ragged(self.values[shift], offsets)
+
+    def take_rows(self, rows: Ragged, size: int) -> Iterator[Ragged]:
+        """For each row of ``rows`` the joined rows that it names, ``size`` of them at a time to save memory."""
+        for at in range(0, len(rows.offsets) - 1, size):
+            cuts = rows.offsets[at:at + size + 1]
+            joined = self.take(rows.values[cuts[0]:cuts[-1]])
+            yield Ragged(joined.values, joined.offsets[cuts - cuts[0]])
 
 
 class Pretokens(NamedTuple):
@@ -89,7 +97,7 @@ def _after_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 class Remembered:
     """A function of many words at once that keeps its results, up to ``most`` of them."""
 
-    def __init__(self, work: Callable[[list[bytes]], list], most: int = 1_000_000):
+    def __init__(self, work: Callable[[list[bytes]], list], most: int = 500_000):
         self.work, self.most, self.known = work, most, {}
 
     def __call__(self, words: list[str]) -> Iterable:
