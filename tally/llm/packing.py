@@ -99,8 +99,9 @@ class Plan:
     """Where the pieces of each length go. A run says that pieces ``first`` to ``first + n`` of a length lie at
     ``offset`` in the sequences from ``sequence`` on."""
 
-    def __init__(self, counts: dict[int, int], capacity: int):
-        self.capacity, self.sequences = capacity, 0
+    def __init__(self, counts: dict[int, int], capacity: int, partners: int = 3):
+        """``partners``: how many pieces may fill the gap beside another exactly; 0 leaves all to best fit."""
+        self.capacity, self.sequences, self.partners = capacity, 0, partners
         self.left = np.zeros(capacity + 1, dtype=np.int64)
         for length, n in counts.items():
             self.left[length] = n
@@ -138,9 +139,12 @@ class Plan:
         if gap == 0:
             yield []
             return
-        if self.left[gap]:
+        if self.partners > 0 and self.left[gap]:
             yield [gap]
-        yield from self._pairs(gap)
+        if self.partners > 1:
+            yield from self._pairs(gap)
+        if self.partners < 3:
+            return
         here = (self.left[:gap] > 0).astype(float)
         size = 1 << (2 * gap).bit_length()
         sums = np.fft.irfft(np.fft.rfft(here, size) ** 2, size)[:gap] > 0.5
@@ -177,6 +181,11 @@ class Plan:
                     del gaps[g]
 
 
+def best_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """Of plans that fill gaps exactly with up to 3, 2, 1 or no pieces, the first that needs fewest sequences."""
+    return min((Plan(counts, capacity, partners) for partners in (3, 2, 1, 0)), key=lambda plan: plan.sequences)
+
+
 def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = 100_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: every piece lies in one sequence, without gaps from 0.
 
@@ -184,7 +193,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = 100_000)
     numbered in groups of about ``rows_per_group``, so a very common length is spread over many tasks.
     """
     per_length = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = np.array(sorted(Plan(per_length, capacity).runs), dtype=np.int64).reshape(-1, 5)
+    plan = np.array(sorted(best_plan(per_length, capacity).runs), dtype=np.int64).reshape(-1, 5)
     groups = -(-max(sum(per_length.values()), 1) // rows_per_group)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)

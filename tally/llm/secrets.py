@@ -51,7 +51,7 @@ def added_bytes(text: str, start: int, end: int, around: int = 1000) -> int:
     return len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))
 
 
-def find_secrets(text: str, novelty: float = 0.5) -> list[tuple[str, int, int, int]]:
+def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int, int]]:
     """``(kind, start, end, added bytes)`` by start, then kind; positions count characters, ends are exclusive.
 
     Pattern matches are always reported. Others are reported as ``novel`` if they stand after a word that
