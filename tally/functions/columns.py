@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 # Weekday labels in the order of Spark's dayofweek (1 = Sunday ... 7 = Saturday). Thursday is THR.
 WEEKDAY_LABELS = ("SUN", "MON", "TUE", "WED", "THR", "FRI", "SAT")
 
-_DECIMAL_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER_RE = r"^[+-]?[0-9]+$"
-_MDY_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DECIMAL_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER_RE = r"^[+-]?[0-9]+\z"
+_MDY_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,11 +33,12 @@ def field(fields: Column, position: int) -> Column:
 def is_decimal(c: Column | str) -> Column:
     """True when the text, with surrounding spaces trimmed, is a finite decimal number.
 
-    ``NaN``, ``Infinity``, ``4.5.1``, ``4,5``, Java's ``4d`` suffix and the empty string are rejected.
+    ``NaN``, ``Infinity``, ``1e999``, ``4.5.1``, ``4,5``, Java's ``4d`` suffix and the empty string are rejected.
     Null input gives false.
     """
     t = F.trim(_col(c))
-    return F.coalesce(t.rlike(_DECIMAL_RE) & t.try_cast("double").isNotNull(), F.lit(False))
+    finite = F.abs(t.try_cast("double")) < float("inf")
+    return F.coalesce(t.rlike(_DECIMAL_RE) & finite, F.lit(False))
 
 
 def is_int32(c: Column | str) -> Column:

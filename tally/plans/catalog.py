@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.columns import round_tenth
 from tally.operators.aggregates import count_by, share_of_total
-from tally.operators.joins import join_ratings
+from tally.operators.joins import join_ratings, splittable
 from tally.operators.latest import one_movie_per_id
 from tally.operators.ranking import check_k, ranked_top_k, top_k, top_k_per_group
 from tally.operators.tokens import explode_tokens, filter_contains, genre_set, tokens
@@ -90,14 +90,12 @@ def scored_movies(movies: DataFrame, ratings: DataFrame, genre: str) -> DataFram
     """Catalog movies whose genres contain ``genre``, each with its rounded mean rating (0.0 unrated).
 
     Only an id with at least one catalog row containing ``genre`` can qualify, and that test is pushed
-    into the catalog scan. Ratings are cut down to those candidate ids (a semi-join, broadcast when the
-    candidate list is small) before they are aggregated, so ratings of other movies never reach the
-    shuffle. The genre test itself still runs on the one row kept per id.
+    into the catalog scan. Ratings are summed up per movie, partly before the shuffle, and only then meet
+    the catalog. The genre test itself still runs on the one row kept per id.
     """
     candidates = filter_contains(movies.select("movie_id", "genres"), "genres", genre).select("movie_id").distinct()
     one = filter_contains(one_movie_per_id(movies.join(candidates, "movie_id", "left_semi")), "genres", genre)
-    per_movie = rating_sums_by_movie(ratings.join(candidates, "movie_id", "left_semi"))
-    joined = join_ratings(one, per_movie)
+    joined = join_ratings(one, rating_sums_by_movie(ratings))
     mean = F.coalesce(F.col("sum_rating") / F.col("n_ratings"), F.lit(0.0))
     return joined.select("movie_id", "title", round_tenth(mean).alias("avg_rating"))
 
@@ -168,7 +166,7 @@ def movie_ratings_joined(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     one = one_movie_per_id(movies)
     r = ratings.select("movie_id", "user_id", "rating", "rated_at")
     cols = ["movie_id", "title", "genres", "user_id", "rating", "rated_at"]
-    rated = one.join(r, "movie_id", "inner").select(*cols)
+    rated = splittable(one).join(r, "movie_id", "inner").select(*cols)
     unrated = one.join(r.select("movie_id").distinct(), "movie_id", "left_anti").select(
         "movie_id", "title", "genres",
         F.lit(None).cast("bigint").alias("user_id"),
@@ -342,7 +340,7 @@ def approx_rating_quantiles_by_genre(movies: DataFrame, ratings: DataFrame, accu
     """
     genres = movie_genres(movies).select("movie_id", "genre")
     rated = ratings.where(F.col("rating").isNotNull()).select("movie_id", "rating")
-    joined = rated.join(genres, "movie_id", "inner")
+    joined = rated.join(splittable(genres), "movie_id", "inner")
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75], accuracy)
     agg = joined.groupBy("genre").agg(q.alias("q"))
     return agg.select("genre", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
@@ -358,7 +356,7 @@ def run_approx_rating_quantiles_by_genre(spark: SparkSession, tables_dir: str) -
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings rows (repeats included) whose movie id matches no catalog id as exact text."""
     ids = movies.select("movie_id").distinct()
-    return ratings.join(ids, "movie_id", "left_anti").select(*ratings.columns)
+    return ratings.join(splittable(ids), "movie_id", "left_anti").select(*ratings.columns)
 
 
 ORPHAN_RATINGS_SQL = """
@@ -557,9 +555,10 @@ def run_late_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_ratings(_ratings(spark, tables_dir), days=1)
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct users per movie id (HyperLogLog++; small counts are near exact)."""
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters"))
+def approx_distinct_raters(ratings: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct users per movie id, from sketches that count small numbers exactly."""
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
+    return ratings.groupBy("movie_id").agg(users.alias("raters"))
 
 
 def run_approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:

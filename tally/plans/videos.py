@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.joins import splittable
 from tally.operators.latest import latest_per_key
 from tally.operators.ranking import check_k, top_k, top_k_per_group
 from tally.sources.tables import read_table
@@ -237,13 +238,20 @@ def related_video_edges(videos: DataFrame) -> DataFrame:
 
     A target is crawled when it equals any ``video_id`` of any crawl.
     """
+    return _marked_crawled(_related_links(videos), videos).select("video_id", "related_id", "crawled")
+
+
+def _related_links(videos: DataFrame) -> DataFrame:
     latest = latest_videos(videos, ["related_ids"]).select("video_id", "related_ids")
-    links = latest.select("video_id", F.explode("related_ids").alias("related_id")).where(
+    return latest.select("video_id", F.explode("related_ids").alias("related_id")).where(
         F.col("related_id").isNotNull()
     ).distinct()
+
+
+def _marked_crawled(targets: DataFrame, videos: DataFrame) -> DataFrame:
     known = videos.select(F.col("video_id").alias("related_id")).distinct().withColumn("crawled", F.lit(True))
-    joined = links.join(known, "related_id", "left")
-    return joined.select("video_id", "related_id", F.coalesce("crawled", F.lit(False)).alias("crawled"))
+    joined = targets.join(splittable(known), "related_id", "left")
+    return joined.withColumn("crawled", F.coalesce("crawled", F.lit(False)))
 
 
 RELATED_VIDEO_EDGES_SQL = f"""
@@ -260,10 +268,8 @@ def run_related_video_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def related_in_degree(videos: DataFrame) -> DataFrame:
     """Per listed target: how many distinct videos list it, and whether it was crawled."""
-    edges = related_video_edges(videos)
-    return edges.groupBy(F.col("related_id").alias("video_id")).agg(
-        F.count(F.lit(1)).alias("in_degree"), F.max("crawled").alias("crawled")
-    )
+    counts = _related_links(videos).groupBy("related_id").agg(F.count(F.lit(1)).alias("in_degree"))
+    return _marked_crawled(counts, videos).select(F.col("related_id").alias("video_id"), "in_degree", "crawled")
 
 
 RELATED_IN_DEGREE_SQL = f"""

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from tally.sinks import check_output_path
+
 from tally.plans import jobs
 from tally.sources import read_lines
 
@@ -289,3 +291,13 @@ def test_command_line_runs_a_job(spark, scratch):
     assert main(["weekday-trips", src, out]) == 0
     assert read_output(out)[0] == "B001,FRI\t50,5"
     assert main(["top-video-categories", src, os.path.join(scratch, "bad"), "--k", "0"]) == 1
+
+
+@pytest.mark.parametrize("output", ["/data/in", "/data/in/out", "/data", "file:/data/in/out"])
+def test_output_that_overlaps_an_input_is_refused(spark, output):
+    with pytest.raises(ValueError):
+        check_output_path(output, ["/data/in"])
+
+
+def test_output_beside_an_input_is_accepted(spark):
+    check_output_path("/data/in2", ["/data/in", "file:/data/in3"])

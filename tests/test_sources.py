@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tally.functions.columns import is_decimal, is_int32
 from tally.operators.aggregates import mean_by
 from tally.plans import feeds
 from tally.sources import (
@@ -158,3 +159,9 @@ def test_out_of_range_rating_time_is_null_not_an_error(spark):
     got = parse_rating_lines(lines(spark, ["1::9::4::99999999999999999", "1::9::4::-1"])).collect()
     assert got[0].is_valid and got[0].rated_at is None
     assert str(got[1].rated_at) == "1969-12-31 23:59:59"
+
+
+def test_numbers_must_be_finite_and_end_the_field(spark):
+    rows = spark.createDataFrame([("4.5",), ("1e999",), ("7\r",), (" 007 ",)], "t string")
+    got = [(r[0], r[1]) for r in rows.select(is_decimal("t"), is_int32("t")).collect()]
+    assert got == [(True, False), (False, False), (False, False), (True, True)]
