@@ -37,15 +37,17 @@ def _encoder(model_file: bytes) -> Remembered:
     def encode(words: list[bytes]) -> list[bytes]:
         """Ids of each word. Many words are encoded at once, parted by a special token."""
         out: list[bytes] = []
-        for at in range(0, len(words), 2000):
-            some = [w.decode() for w in words[at:at + 2000]]
-            ids = np.array(tokenizer.encode(_PARTING.join(some), add_special_tokens=False).ids, dtype="<u4")
-            cuts = np.flatnonzero(ids == parting)
-            if len(cuts) != len(some) - 1:  # a word holds the special token itself
-                out += [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in some]
-                continue
-            packed = ids.tobytes()
-            out += [packed[4 * lo:4 * hi] for lo, hi in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
+        for at in range(0, len(words), 20_000):
+            lines = [[w.decode() for w in words[i:i + 200]] for i in range(at, min(at + 20_000, len(words)), 200)]
+            joined = tokenizer.encode_batch_fast([_PARTING.join(line) for line in lines], add_special_tokens=False)
+            for line, encoding in zip(lines, joined):
+                ids = np.array(encoding.ids, dtype="<u4")
+                cuts = np.flatnonzero(ids == parting)
+                if len(cuts) != len(line) - 1:  # a word holds the special token itself
+                    out += [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in line]
+                    continue
+                packed = ids.tobytes()
+                out += [packed[4 * lo:4 * hi] for lo, hi in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
         return out
 
     return Remembered(encode)
