@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tally.llm.blocks import stored
-from tally.llm.words import column_bytes, split_words
+from tally.llm.words import column_bytes, cuts, split_words
 from tally.sources import read_table
 
 _CLASSES = [
@@ -29,6 +29,11 @@ N_FEATURES = len(_CLASSES) + 8
 
 def text_statistics(column: pa.Array) -> np.ndarray:
     """One row of features per text: shares of character classes, length, and how words vary and repeat."""
+    parts = [_statistics_of(column.slice(at, to - at)) for at, to in cuts(column)]
+    return np.concatenate([np.zeros((0, N_FEATURES)), *parts])
+
+
+def _statistics_of(column: pa.Array) -> np.ndarray:
     words = split_words(column)
     out = np.zeros((len(column), N_FEATURES))
     in_class = np.zeros((256, len(_CLASSES)))

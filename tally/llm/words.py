@@ -45,12 +45,18 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of the batches, cut so that one piece has about ``size`` bytes of text or a single row."""
     for batch in batches:
-        _, offsets = column_bytes(batch.column(column))
-        at = 0
-        while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        for at, to in cuts(batch.column(column), size):
             yield batch.slice(at, to - at)
-            at = to
+
+
+def cuts(column: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that have about ``size`` bytes of text each, or are a single row."""
+    _, offsets = column_bytes(column)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        yield at, to
+        at = to
 
 
 def mix(x: np.ndarray) -> np.ndarray:
