@@ -6,7 +6,8 @@ space, and every piece can be split, and encoded, on its own. Most pieces of a c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -95,14 +96,20 @@ def _after_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class Remembered:
-    """A function of many words at once that keeps its results, up to ``most`` of them."""
+    """A function of many words at once that keeps the results of the first ``most`` words it meets.
 
-    def __init__(self, work: Callable[[list[bytes]], list], most: int = 500_000):
+    Common words turn up early, so most words are looked up, and the memory that a worker keeps between tasks stays
+    small.
+    """
+
+    def __init__(self, work: Callable[[list[bytes]], list], most: int = 200_000):
         self.work, self.most, self.known = work, most, {}
 
-    def __call__(self, words: list[str]) -> Iterable:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.most:
-            self.known, new = {}, words
-        self.known.update(zip(new, self.work([w.encode() for w in new])))
-        return map(self.known.__getitem__, words)
+    def __call__(self, words: list[str]) -> Iterator:
+        known = self.known
+        new = [w for w in words if w not in known]
+        results = iter(self.work([w.encode() for w in new]))
+        out = [known[w] if w in known else next(results) for w in words]
+        if len(known) < self.most:
+            known.update(islice(zip(words, out), self.most))
+        return iter(out)
