@@ -154,16 +154,18 @@ def hourly_rating_counts_stream(run: StreamRun) -> DataFrame:
 
 
 def watermarked_rating_counts_stream(run: StreamRun, lateness: str = "1 day") -> DataFrame:
-    """Hourly rating counts that close an hour once the watermark passes it.
-
-    The watermark trails the greatest ``rated_at`` seen by ``lateness``; ratings older than the
-    watermark when they arrive are dropped, and each hour is written once, when it closes. State is
-    bounded: closed hours leave the state store. Watermarks need a time-zone-aware timestamp, so the
-    wall-clock ``rated_at`` is read in the session time zone and windows are turned back into wall-clock
-    times on output; with a UTC session (the recommended setting) hours align with the wall clock.
+    """Hourly rating counts without ratings that arrive more than ``lateness`` after their hour ends.
+
+    A rating counts if its ``loaded_at`` is before the end of its hour plus ``lateness``, however the rows are cut
+    into batches; without a ``loaded_at`` it does not count. The watermark trails the greatest ``rated_at`` seen by
+    ``lateness``, so it drops none of those as long as rows come in order of arrival. Each hour is written once,
+    when the watermark passes it, and then leaves the state store. Watermarks need a time-zone-aware timestamp, so
+    the wall-clock ``rated_at`` is read in the session time zone and windows are turned back into wall-clock times
+    on output; with a UTC session (the recommended setting) hours align with the wall clock.
     """
     ratings = run.read().withColumn("event_at", F.col("rated_at").cast("timestamp"))
-    ratings = ratings.withWatermark("event_at", lateness)
+    closes = F.date_trunc("hour", "event_at") + F.expr("interval 1 hour") + F.expr(f"interval {lateness}")
+    ratings = ratings.where(F.col("loaded_at").cast("timestamp") < closes).withWatermark("event_at", lateness)
     hourly = ratings.groupBy(F.window("event_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")
     ).select(
@@ -188,15 +190,24 @@ def watermarked_rating_counts_stream(run: StreamRun, lateness: str = "1 day") ->
 
 
 def top_categories_stream(run: StreamRun, k: int = 5) -> DataFrame:
-    """The K best-rated categories, recomputed from running per-category sums after every batch."""
+    """The K best-rated categories, ranked anew after every batch from running sums per category.
+
+    The ranking after each batch is stored under ``top`` in the target folder, one version per batch.
+    """
     check_k(k)
     videos = run.read().where(F.col("category").isNotNull())
-    sums = videos.groupBy("category").agg(F.sum("rating").alias("sum_rating"), F.count(F.lit(1)).alias("n"))
-    table, write = _replace_by_key(run, ["category"])
-    _run(run.start(sums, write, "update", "top_categories"))
-    current = _result(table, ["category", "sum_rating", "n"])
-    means = current.select("category", (F.col("sum_rating") / F.col("n")).alias("avg_rating"))
-    return top_k(means, "avg_rating", k, ["category"])
+    running = videos.groupBy("category").agg(F.sum("rating").alias("sum_rating"), F.count(F.lit(1)).alias("n"))
+    sums, write_sums = _replace_by_key(run, ["category"])
+    ranking = SnapshotTable(run.spark, f"{run.target}/top", ["category"], [])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_sums(batch, batch_id)
+        means = _result(sums, ["category", "sum_rating", "n"]).select(
+            "category", (F.col("sum_rating") / F.col("n")).alias("avg_rating"))
+        top_k(means, "avg_rating", k, ["category"]).write.mode("overwrite").parquet(ranking.path_of(batch_id + 1))
+
+    _run(run.start(running, write, "update", "top_categories"))
+    return top_k(_result(ranking, ["category", "avg_rating"]), "avg_rating", k, ["category"])
 
 
 # ---------------------------------------------------------------- upserts of raw rows

@@ -3,6 +3,7 @@ stop and restart, and a replayed batch leaves the result table unchanged."""
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,29 +61,40 @@ def test_stream_survives_restart(spark, scratch, name, table, order, stream, bat
     assert len(SnapshotTable(spark, run.target, ["x"], ["x"]).versions()) >= 4
 
 
-def test_watermark_drops_rows_later_than_the_bound(spark, scratch):
-    rows = [
-        ("2021-01-01 10:10:00", 1.0),
-        ("2021-01-01 10:20:00", 2.0),
-        ("2021-01-01 13:00:00", 3.0),
-        ("2021-01-01 12:40:00", 5.0),  # within the bound: counted
-        # Spark drops rows against the watermark of the previous batch; by now that is 12:00.
-        ("2021-01-01 10:30:00", 4.0),
-        ("2021-01-01 16:00:00", 1.0),
-    ]
+@pytest.mark.parametrize("batches", [1, 5])
+def test_late_ratings_are_dropped_however_rows_are_batched(spark, scratch, batches):
+    ratings = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "ratings.parquet"))
     source = os.path.join(scratch, "source")
-    for i, (ts, rating) in enumerate(rows):
-        spark.createDataFrame([(1, "1", rating, ts, ts)], "user_id long, movie_id string, rating double, "
-                              "rated_at string, loaded_at string").select(
-            "user_id", "movie_id", "rating", F.col("rated_at").cast("timestamp_ntz").alias("rated_at"),
-            F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-        ).coalesce(1).write.parquet(os.path.join(source, f"batch={i:02d}"))
+    cuts = [None, *(f"2020-{month:02d}-11" for month in (3, 6, 9, 12)), None] if batches > 1 else [None, None]
+    for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
+        part = ratings.where(F.col("loaded_at") >= lo) if lo else ratings
+        part = part.where(F.col("loaded_at") < hi) if hi else part
+        part.coalesce(1).write.parquet(os.path.join(source, f"batch={i}"))
+    run = streams.StreamRun(spark, source, os.path.join(scratch, "ckpt"), os.path.join(scratch, "result"),
+                            max_files_per_trigger=1, state_partitions=2)
+    got = {str(r.window_start): r.n for r in streams.watermarked_rating_counts_stream(run, "1 day").collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ratings AS SELECT * FROM '{tables_dir('sf0.01')}/ratings.parquet'")
+    want = dict(con.execute("""
+        SELECT strftime(date_trunc('hour', rated_at), '%Y-%m-%d %H:%M:%S') AS h, count(*) FROM ratings
+        WHERE loaded_at < date_trunc('hour', rated_at) + INTERVAL 25 HOUR GROUP BY date_trunc('hour', rated_at)
+        HAVING date_trunc('hour', rated_at) + INTERVAL 25 HOUR <= (
+            SELECT max(rated_at) FROM ratings WHERE loaded_at < date_trunc('hour', rated_at) + INTERVAL 25 HOUR)
+        """).fetchall())
+    assert got == want
+    assert sum(want.values()) < ratings.count()
+
+
+def test_top_categories_are_stored_after_each_batch(spark, scratch):
+    source = os.path.join(scratch, "source")
+    for i, rows in enumerate([[("Music", 4.0), ("Film", 3.0)], [("Film", 5.0), ("Pets", 4.5), ("Music", 1.0)]]):
+        spark.createDataFrame(rows, "category string, rating double").coalesce(1).write.parquet(f"{source}/batch={i}")
     run = streams.StreamRun(spark, source, os.path.join(scratch, "ckpt"), os.path.join(scratch, "result"),
                             max_files_per_trigger=1)
-    got = {(str(r.window_start), r.n) for r in streams.watermarked_rating_counts_stream(run, "1 hour").collect()}
-    assert ("2021-01-01 10:00:00", 2) in got
-    assert ("2021-01-01 12:00:00", 1) in got
-    assert not any(start.startswith("2021-01-01 16") for start, _ in got)
+    assert [tuple(r) for r in streams.top_categories_stream(run, 2).collect()] == [("Pets", 4.5), ("Film", 4.0)]
+    stored = SnapshotTable(spark, f"{run.target}/top", ["category"], [])
+    assert rows_of(spark.read.parquet(stored.path_of(1)).collect()) == [("Film", 3.0), ("Music", 4.0)]
+    assert rows_of(spark.read.parquet(stored.path_of(2)).collect()) == [("Film", 4.0), ("Pets", 4.5)]
 
 
 def test_replayed_batch_leaves_table_unchanged(spark, scratch):
