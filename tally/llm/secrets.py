@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.words import slices
+from tally.llm.words import cuts, slices
 from tally.sources import read_table
 
 #: Kinds with a fixed pattern, the group whose length counts and how long it must be.
@@ -95,7 +95,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
     """The same rows and columns with every secret in ``text_col`` replaced by ``mark``; null stays null."""
     @F.arrow_udf("string")
     def redacted(column: pa.Array) -> pa.Array:
-        return pa.array([t and _redact(t, mark) for t in column.to_pylist()], pa.string())
+        parts = [pa.array([t and _redact(t, mark) for t in column.slice(at, to - at).to_pylist()], pa.string())
+                 for at, to in cuts(column)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return docs.withColumn(text_col, redacted(text_col))
 

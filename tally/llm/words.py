@@ -42,14 +42,14 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of the batches, cut so that one piece has about ``size`` bytes of text or a single row."""
     for batch in batches:
         for at, to in cuts(batch.column(column), size):
             yield batch.slice(at, to - at)
 
 
-def cuts(column: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def cuts(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of rows that have about ``size`` bytes of text each, or are a single row."""
     _, offsets = column_bytes(column)
     at = 0
