@@ -78,7 +78,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype="<u4")
-        for rows in slices(batches, "text", 16 << 20):
+        for rows in slices(batches, "text", 4 << 20):
             owner, pieces = [], []
             for i, ids in enumerate(token_ids(rows.column("text"), model.value)):
                 ids = np.concatenate([ids, end])
