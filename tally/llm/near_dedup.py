@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.blocks import TASK, Linked, in_blocks, pairs_within, perhaps_in, stored
-from tally.llm.words import mix, run_hashes, slices, split_words
+from tally.llm.words import mix, release_memory, run_hashes, slices, split_words
 from tally.operators.graph import connected_components
 from tally.operators.joins import splittable
 from tally.sources import read_table
@@ -124,7 +124,10 @@ def _confirm(size: int, similarity: float):
         bounds = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
         for lo, hi in zip(bounds[:-1], bounds[1:]):
             _confirm_family(sets[lo:hi], own[lo:hi], lo, linked, similarity)
-        return _stars(rows.doc_id.to_numpy(), linked.labels)
+        ids = rows.doc_id.to_numpy()
+        del rows, sets
+        release_memory()
+        return _stars(ids, linked.labels)
 
     return run
 

@@ -7,6 +7,7 @@ at once, without a Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -47,6 +48,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20)
     for batch in batches:
         for at, to in cuts(batch.column(column), size):
             yield batch.slice(at, to - at)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system: Python workers live on between tasks, beside those of other stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def cuts(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
