@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.words import cuts, slices
+from tally.llm.words import slices
 from tally.sources import read_table
 
 #: Kinds with a fixed pattern, the group whose length counts and how long it must be.
@@ -93,13 +93,15 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """The same rows and columns with every secret in ``text_col`` replaced by ``mark``; null stays null."""
-    @F.arrow_udf("string")
-    def redacted(column: pa.Array) -> pa.Array:
-        parts = [pa.array([t and _redact(t, mark) for t in column.slice(at, to - at).to_pylist()], pa.string())
-                 for at, to in cuts(column)]
-        return pa.concat_arrays([pa.array([], pa.string()), *parts])
+    at = docs.columns.index(text_col)
 
-    return docs.withColumn(text_col, redacted(text_col))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, text_col):
+            column = rows.column(at)
+            clean = pa.array([t and _redact(t, mark) for t in column.to_pylist()], column.type)
+            yield rows.set_column(at, rows.schema.field(at), clean)
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def _redact(text: str, mark: str) -> str:
