@@ -134,7 +134,8 @@ def _without_overlaps(at: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _encoder(rank_lines: bytes) -> Remembered:
-    return Remembered(Merges(rank_lines).encode)
+    merges = Merges(rank_lines)
+    return Remembered(lambda words: merges.encode([w.encode() for w in words]))
 
 
 @lru_cache(maxsize=1)

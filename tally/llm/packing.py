@@ -31,6 +31,7 @@ _PARTING = "<|startoftext|>"
 
 @lru_cache(maxsize=1)
 def _encoder(model_file: bytes) -> Remembered:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
     tokenizer = Tokenizer.from_str(model_file.decode())
     parting = tokenizer.token_to_id(_PARTING)
 
@@ -58,7 +59,7 @@ def token_ids(column: pa.Array, model_file: bytes) -> Iterator[np.ndarray]:
     words = split_words(column)
     _, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
     whole = words.data.tobytes()
-    distinct = [whole[lo:hi].decode() for lo, hi in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+    distinct = [whole[lo:hi] for lo, hi in zip(words.starts[first].tolist(), words.ends[first].tolist())]
     encoded = list(_encoder(model_file)(distinct))
     by_word = Ragged(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum([0, *map(len, encoded)]) // 4)
     for ids, offsets in by_word.take_rows(Ragged(number, words.first), 500):

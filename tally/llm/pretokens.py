@@ -102,13 +102,13 @@ class Remembered:
     small.
     """
 
-    def __init__(self, work: Callable[[list[bytes]], list], most: int = 200_000):
+    def __init__(self, work: Callable[[list], list], most: int = 200_000):
         self.work, self.most, self.known = work, most, {}
 
-    def __call__(self, words: list[str]) -> Iterator:
+    def __call__(self, words: list) -> Iterator:
         known = self.known
         new = [w for w in words if w not in known]
-        results = iter(self.work([w.encode() for w in new]))
+        results = iter(self.work(new))
         out = [known[w] if w in known else next(results) for w in words]
         if len(known) < self.most:
             known.update(islice(zip(words, out), self.most))

@@ -83,7 +83,7 @@ class StepMerges:
 @lru_cache(maxsize=1)
 def _counter(model_file: bytes) -> tuple[Remembered, list[str]]:
     merges = StepMerges(model_file)
-    return Remembered(merges.count), merges.special
+    return Remembered(lambda words: merges.count([w.encode() for w in words])), merges.special
 
 
 def count_column(column: pa.Array, model_file: bytes) -> np.ndarray:
