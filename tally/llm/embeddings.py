@@ -1,9 +1,10 @@
 """Near duplicates among embeddings, by NN-descent.
 
 A graph of nearest neighbours starts from buckets of random projections and is refined by comparing the neighbours
-of each vector with each other. The pairs over the threshold tie vectors into components. Lists that are full of
-such pairs are enlarged to the whole component, in blocks. Equal vectors are one throughout. The result is audited
-against a brute-force search for a sample of vectors; if it misses too many links, the search starts again wider.
+of each vector with each other. The pairs over the threshold tie vectors into components. A list full of such pairs
+may have no room for more, so vectors with full lists are compared once more, and all their pairs over the threshold
+count. Links are then counted within whole components, in blocks. Equal vectors are one throughout. The result is
+audited against a brute-force search for a sample of vectors; if it misses too many links, the search starts again wider.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.blocks import TASK, in_blocks, stored
+from tally.llm.blocks import TASK, Linked, in_blocks, stored
 from tally.operators.graph import connected_components
 from tally.operators.joins import splittable
 from tally.sources import read_table
@@ -41,6 +42,14 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(units, pa.binary())], names=["id", "unit"])
 
 
+def _bucketed(units: DataFrame, n: int, threshold: float, miss: float, seed: int) -> DataFrame:
+    """The ``n`` vectors in buckets of about ``BUCKET``; a pair at the threshold shares none with probability ``miss``."""
+    bits = max(1, math.ceil(math.log2(max(n, 2) / BUCKET)))
+    together = (1 - math.acos(threshold) / math.pi) ** bits
+    tables = max(1, math.ceil(math.log(miss) / math.log(1 - together)))
+    return units.mapInArrow(_buckets(tables, bits, seed), "bucket long, id long, unit binary")
+
+
 def _buckets(tables: int, bits: int, seed: int):
     """One row per vector and table, keyed by the sides of ``bits`` random planes that the vector lies on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +96,33 @@ def _nearest(key: str, k: int):
     return run
 
 
-def _search(rows: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` nearest of each row within each of its groups."""
+def _tied(threshold: float):
+    """In each bucket, tie together all vectors that are linked, directly or through others."""
+    def run(task: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for group, cosine in _groups(rows, "bucket"):
+            ids, near, linked = group.id.to_numpy(), cosine >= threshold, Linked(len(group))
+            for i in np.flatnonzero(near.any(axis=1)):
+                others = np.flatnonzero(near[i])
+                linked.join(np.full(len(others), i), others)
+            tied = linked.labels != np.arange(len(ids))
+            found.append(pd.DataFrame({"src": ids[tied], "dst": ids[linked.labels[tied]]}))
+        return pd.concat(found).drop_duplicates()
+
+    return run
+
+
+def _compared(rows: DataFrame, key: str, compare, schema: str) -> DataFrame:
+    """What ``compare`` finds among the rows of each group."""
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     total = sizes.agg(F.sum("n")).first()[0] or 0
     return in_blocks(rows.join(splittable(sizes), key), key, "id", F.col("n"), total, BLOCK).groupBy(
-        *TASK).applyInPandas(_nearest(key, k), "id long, other long, cosine double")
+        *TASK).applyInPandas(compare, schema)
+
+
+def _search(rows: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` nearest of each row within each of its groups."""
+    return _compared(rows, key, _nearest(key, k), "id long, other long, cosine double")
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -112,6 +142,14 @@ def _links(graph: DataFrame, threshold: float) -> DataFrame:
     return graph.where(F.col("cosine") >= threshold).select(F.col("id").alias("src"), F.col("other").alias("dst"))
 
 
+def _crowded_links(graph: DataFrame, units: DataFrame, threshold: float, k: int, miss: float, seed: int) -> DataFrame:
+    """Ties among vectors whose lists hold nothing but links: only two such vectors can both lack their link."""
+    full = graph.where(F.col("cosine") >= threshold).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+    crowded = stored(units.join(full, "id", "left_semi"), "crowded-vectors")
+    rows = _bucketed(crowded, crowded.count(), threshold, miss, seed)
+    return stored(_compared(rows, "bucket", _tied(threshold), "src long, dst long"), "crowded-links")
+
+
 def _degrees(threshold: float):
     def run(task: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"id": group.id, "linked": (cosine >= threshold) @ group.copies.to_numpy()})
@@ -124,18 +162,16 @@ def _degrees(threshold: float):
 def _search_all(points: DataFrame, n: int, threshold: float, k: int, miss: float, seed: int) -> DataFrame:
     """``(id, component, linked)`` of the distinct vectors; ``linked`` counts vectors linked to it, copies included."""
     units = points.select("id", "unit")
-    bits = max(1, math.ceil(math.log2(max(n, 2) / BUCKET)))
-    together = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = max(1, math.ceil(math.log(miss) / math.log(1 - together)))
-    rows = units.mapInArrow(_buckets(tables, bits, seed), "bucket long, id long, unit binary")
-    graph = stored(_best(_search(rows, "bucket", k), k), "neighbours")
+    graph = stored(_best(_search(_bucketed(units, n, threshold, miss, seed), "bucket", k), k), "neighbours")
     links = _links(graph, threshold).count()
     while True:
         graph = stored(_refined(graph, units, k), "neighbours")
         before, links = links, _links(graph, threshold).count()
         if links <= before * 1.001:
             break
-    parts = stored(connected_components(units, _links(graph, threshold)), "vector-components")
+    # These pairs are not refined through common neighbours, so fewer of them may slip through the buckets.
+    ties = _links(graph, threshold).union(_crowded_links(graph, units, threshold, k, miss**2, seed))
+    parts = stored(connected_components(units, ties), "vector-components")
     sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = parts.join(splittable(sizes), "component").join(points, "id")
     total = sizes.agg(F.sum("n")).first()[0] or 0
@@ -145,9 +181,16 @@ def _search_all(points: DataFrame, n: int, threshold: float, k: int, miss: float
 
 
 def _recall(points: DataFrame, found: DataFrame, threshold: float, sample: int) -> float:
-    """The share of the links of a sample of vectors, searched for among all, that were found."""
-    rows = points.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(sample).join(found, "id").select(
-        "id", "unit", "linked").collect()
+    """The share of its links that was found for a vector, on average over those of a sample that have any.
+
+    Half of the sample is from different components, one vector each, so large components do not outweigh others and
+    vectors with links are in it wherever some were found. The links are searched for among all vectors.
+    """
+    order = F.xxhash64("id", F.lit(5))
+    each = found.where("linked > 0").groupBy("component").agg(F.min(F.struct(order.alias("order"), "id")).alias("one"))
+    drawn = each.select("one.*").orderBy("order", "id").limit(sample // 2).select("id").union(
+        found.orderBy(order, "id").limit(sample - sample // 2).select("id")).distinct()
+    rows = points.join(drawn, "id").join(found, "id").select("id", "unit", "linked").collect()
     by_size: dict[int, list] = {}
     for r in rows:
         by_size.setdefault(len(r.unit), []).append(r)
@@ -159,11 +202,15 @@ def _recall(points: DataFrame, found: DataFrame, threshold: float, sample: int)
                 if len(those):
                     x = np.frombuffer(b"".join(those.unit)).reshape(len(those), -1)
                     y = np.frombuffer(b"".join(r.unit for r in own)).reshape(len(own), -1)
-                    other = those.id.to_numpy()[:, None] != np.array([r.id for r in own])
-                    yield pd.DataFrame({"n": [((x @ y.T >= threshold) & other).T.astype(int).dot(those.copies).sum()]})
-
-    true = points.mapInPandas(run, "n long").agg(F.sum("n")).first()[0] or 0
-    return min(1.0, sum(r.linked for r in rows) / true) if true else 1.0
+                    ids = np.array([r.id for r in own])
+                    # Pairs within rounding of the threshold may count either way.
+                    near = (x @ y.T >= threshold + 1e-12) & (those.id.to_numpy()[:, None] != ids)
+                    n = near.T.astype(int) @ those.copies.to_numpy()
+                    yield pd.DataFrame({"id": ids[n > 0], "n": n[n > 0]})
+
+    true = {r.id: r.n for r in points.mapInPandas(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
+    shares = [min(1.0, r.linked / true[r.id]) for r in rows if r.id in true]
+    return sum(shares) / len(shares) if shares else 1.0
 
 
 def vector_near_duplicates(
