@@ -45,10 +45,14 @@ _SPANS = "array<struct<kind: string, start: int, end: int, added_bytes: int>>"
 
 def added_bytes(text: str, start: int, end: int, around: int = 1000) -> int:
     """Bytes that ``text[start:end]`` adds when its surroundings and common identifiers are known."""
-    near = (text[max(0, start - around):start] + "\n" + text[end:end + around]).encode()
+    secret, size = text[start:end], end - start
+    # Further copies of the string do not make it known. Blanks of the same length keep copies at the edges out, too.
+    before = text[max(0, start - around - size):start].replace(secret, " " * size)
+    after = text[end:end + around + size].replace(secret, " " * size)
+    near = (before[-around:] + "\n" + after[:around]).encode()
     known = zstandard.ZstdCompressionDict(_IDENTIFIERS + near, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=False, write_content_size=False)
-    return len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))
+    return len(packer.compress(secret.encode())) - len(packer.compress(b""))
 
 
 def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int, int]]:
