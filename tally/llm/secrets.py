@@ -27,13 +27,17 @@ PATTERNS = {
 }
 NOVEL = "novel"
 
-#: A word that announces a secret, then within a few characters a string with letters and digits.
+#: A word that announces a secret, then within a few characters a string with letters and digits. Dots may stand
+#: between its parts, two where a part is empty, but not at its ends.
 _SENSITIVE = re.compile(
     r"(?:passphrase|password|passwd|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credential|bearer"
     r"|authorization|signature)[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])"
-    r"((?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,})",
+    r"((?!\.)(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])(?=(?:[A-Za-z0-9+/_=-]|\.(?=\.?[A-Za-z0-9+/_=-])){16})"
+    r"[A-Za-z0-9+/_=-]+(?:\.{1,2}[A-Za-z0-9+/_=-]+)*)",
     re.IGNORECASE | re.ASCII)
 
+_PART = re.compile(r"[^.]+")
+
 #: Names that code is full of, so that they count as known.
 _IDENTIFIERS = " ".join(
     f"{a}_{b}" for a in "access api auth client config data default file get key request response secret session set "
@@ -55,11 +59,29 @@ def added_bytes(text: str, start: int, end: int, around: int = 1000) -> int:
     return len(packer.compress(secret.encode())) - len(packer.compress(b""))
 
 
+def _runs(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """The parts between dots of a string, in runs that touch none of the ranges already taken."""
+    taken, runs = [(a, b) for a, b in taken if a < end and start < b], [[]]
+    for m in _PART.finditer(text, start, end):
+        if all(m.end() <= a or b <= m.start() for a, b in taken):
+            runs[-1].append(m.span())
+        elif runs[-1]:
+            runs.append([])
+    return [run for run in runs if run]
+
+
+def _is_novel(text: str, run: list[tuple[int, int]], novelty: float) -> bool:
+    """Whether a run of parts, or one of them, is long enough for a secret and adds enough bytes."""
+    ranges = [(run[0][0], run[-1][1]), *(run if len(run) > 1 else [])]
+    return any(end - start >= 16 and added_bytes(text, start, end) >= novelty * (end - start) for start, end in ranges)
+
+
 def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int, int]]:
     """``(kind, start, end, added bytes)`` by start, then kind; positions count characters, ends are exclusive.
 
-    Pattern matches are always reported. Others are reported as ``novel`` if they stand after a word that
-    announces a secret, touch no pattern match and add at least ``novelty`` bytes per character.
+    Pattern matches are always reported. Other strings are reported as ``novel`` if they stand after a word that
+    announces a secret and add at least ``novelty`` bytes per character, as a whole or in one of the parts between
+    dots. Parts that touch a pattern match are left out.
     """
     spans = []
     for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
@@ -68,11 +90,10 @@ def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int,
                 spans.append((m.start(), order, kind, m.end(), added_bytes(text, *m.span(group))))
     fixed = [(s[0], s[3]) for s in spans]
     for m in _SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if all(end <= a or b <= start for a, b in fixed):
-            added = added_bytes(text, start, end)
-            if added >= novelty * (end - start):
-                spans.append((start, len(PATTERNS), NOVEL, end, added))
+        runs = _runs(text, *m.span(1), fixed)
+        if any(_is_novel(text, run, novelty) for run in runs):
+            for start, end in ((run[0][0], run[-1][1]) for run in runs):
+                spans.append((start, len(PATTERNS), NOVEL, end, added_bytes(text, start, end)))
     return [(kind, start, end, added) for start, _, kind, end, added in sorted(spans)]
 
 
