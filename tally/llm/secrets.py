@@ -6,8 +6,10 @@ around it. Words and names that occur nearby, or in any code, add little; random
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -30,7 +32,7 @@ NOVEL = "novel"
 #: A word that announces a secret, then within a few characters a string with letters and digits. Dots may stand
 #: between its parts, two where a part is empty, but not at its ends.
 _SENSITIVE = re.compile(
-    r"(?:passphrase|password|passwd|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credential|bearer"
+    r"(?:passphrase|password|passwd|pwd|secret|token|(?:api|private|access)[ _-]?key|credential|bearer"
     r"|authorization|signature)[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])"
     r"((?!\.)(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])(?=(?:[A-Za-z0-9+/_=-]|\.(?=\.?[A-Za-z0-9+/_=-])){16})"
     r"[A-Za-z0-9+/_=-]+(?:\.{1,2}[A-Za-z0-9+/_=-]+)*)",
@@ -59,6 +61,19 @@ def added_bytes(text: str, start: int, end: int, around: int = 1000) -> int:
     return len(packer.compress(secret.encode())) - len(packer.compress(b""))
 
 
+@lru_cache(10_000)
+def _random_bytes(symbols: int, length: int) -> int:
+    """Bytes that a random string over an alphabet of so many symbols adds."""
+    text = "".join(random.Random(length).choices([chr(33 + i) for i in range(symbols)], k=length))
+    return added_bytes(text, 0, length)
+
+
+def _least_bytes(text: str, novelty: float) -> float:
+    """Bytes that a string must add to be novel: less if its alphabet is small, as long strings are packed by symbol."""
+    length = min(len(text), 4096)
+    return len(text) * min(novelty, 0.9 * _random_bytes(len(set(text)), length) / length)
+
+
 def _runs(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """The parts between dots of a string, in runs that touch none of the ranges already taken."""
     taken, runs = [(a, b) for a, b in taken if a < end and start < b], [[]]
@@ -73,15 +88,16 @@ def _runs(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list
 def _is_novel(text: str, run: list[tuple[int, int]], novelty: float) -> bool:
     """Whether a run of parts, or one of them, is long enough for a secret and adds enough bytes."""
     ranges = [(run[0][0], run[-1][1]), *(run if len(run) > 1 else [])]
-    return any(end - start >= 16 and added_bytes(text, start, end) >= novelty * (end - start) for start, end in ranges)
+    return any(end - start >= 16 and added_bytes(text, start, end) >= _least_bytes(text[start:end], novelty)
+               for start, end in ranges)
 
 
 def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int, int]]:
     """``(kind, start, end, added bytes)`` by start, then kind; positions count characters, ends are exclusive.
 
     Pattern matches are always reported. Other strings are reported as ``novel`` if they stand after a word that
-    announces a secret and add at least ``novelty`` bytes per character, as a whole or in one of the parts between
-    dots. Parts that touch a pattern match are left out.
+    announces a secret and add at least ``novelty`` bytes per character, or nearly what a random string over their own
+    alphabet would, as a whole or in one of the parts between dots. Parts that touch a pattern match are left out.
     """
     spans = []
     for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
