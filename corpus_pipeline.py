@@ -6,6 +6,8 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +26,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality_score("text", forest) >= 0.3)
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    dropped = stored(judged.where("not kept and doc_id is not null").select("doc_id"), "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that ``judge`` keeps. If ids repeat or are missing, rows are numbered by id first and judged by number."""
+    rows, key = docs, "doc_id"
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        key = "document_number"
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.monotonically_increasing_id())
+        rows = stored(ordered.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    dropped = stored(judge(rows, id_col=key).where("not kept").select(F.col("doc_id").alias(key)), "dropped-documents")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts, that with the smallest id."""
-    return _without(docs, exact_duplicates(docs))
+    return _kept(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    return _without(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
