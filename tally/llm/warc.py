@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -31,14 +32,14 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member: a response with its page, or a revisit that only names the page it repeats."""
     payload = (html or "").encode()
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s", "", url or "") or None,
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
@@ -59,9 +60,9 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, date: str = "197
     """Write ``(page_id, url, html)`` as WARC files in a new folder; null html is an empty page.
 
     Of pages with equal html of at least ``least`` bytes the one with the largest id is stored, and the others
-    revisit it. Files hold at most ``per_file`` records. Pages without an id are left out.
+    revisit it. Files hold at most ``per_file`` records. Pages without an id get a random one, and none revisits them.
     """
-    pages = pages.select("page_id", "url", "html").where("page_id is not null").withColumn(
+    pages = pages.select("page_id", "url", "html").withColumn(
         "key", F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)))
     again = pages.where(F.coalesce(F.octet_length("html"), F.lit(0)) >= least).groupBy("key").agg(
         F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -181,11 +182,18 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, ARCHIVE_SCHEMA)
 
 
+def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+    """What archives of ``write_archives`` hold, one row per page; fails if any of their bytes hold no valid record."""
+    page = lambda urn: F.regexp_extract(urn, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    damage = F.concat_ws(" ", F.lit("damaged archive:"), "path", F.lit("from byte"), "start", F.lit("on,"), "problem")
+    return read_archives(spark, path, payloads=False).where(
+        F.when(F.col("problem").isNotNull(), F.raise_error(damage).cast("boolean")).otherwise(True)).select(
+        page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page(F.col("refers_to")).alias("refers_to"))
+
+
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the whole ``pages`` table, read the archives back and list what they hold."""
     path = work_dir(spark, "page-archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
-    page = lambda urn: F.regexp_extract(urn, "^<urn:page:(-?[0-9]+)>$", 1).cast("long")
-    return read_archives(spark, path, payloads=False).where("problem is null").select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        page("refers_to").alias("refers_to"))
+    return archived_pages(spark, path)
