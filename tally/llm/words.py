@@ -75,13 +75,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def split_words(column: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text with 64-bit hashes; ``fold_case`` lower-cases A to Z only."""
+def split_words(column: pa.Array, fold_case: bool = False, space: np.ndarray = SPACE) -> Words:
+    """Words of every text with 64-bit hashes; ``fold_case`` lower-cases A to Z only, ``space`` marks the bytes between."""
     data, offsets = column_bytes(column)
     if fold_case:
         data = _LOWER[data]
     n = len(data)
-    inside = ~SPACE[data]
+    inside = ~space[data]
     texts = offsets[:-1][np.diff(offsets) > 0]
     before, after = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
