@@ -1,14 +1,15 @@
-"""Keyed tables that later loads update in place: each merge writes a new full version.
-
-A table lives in one folder with numbered versions ``v=00000001``, ``v=00000002``, ... . A version counts
-once its write committed (the ``_SUCCESS`` marker is there); readers take the highest committed one, so
-a failed or half-written merge is never seen and a retried merge simply writes its version again.
-Versions are kept; removing old ones is an operator's decision.
-
-Merging unions the current version with the incoming rows and keeps, per key, the greatest row by the
-table's order columns. So a row is replaced only by a later one, new keys are inserted, and merging the
-same input twice leaves the content unchanged. Where a transactional table format with ``MERGE`` is
-available on the cluster, it is the drop-in for this class.
+"""Keyed tables that later loads update in place: a merge appends its own rows, a full version follows now and then.
+
+A table lives in one folder. ``v=00000001`` holds the whole table as of that version, ``d=00000002`` only the rows
+that a merge brought. A folder counts once its write committed (the ``_SUCCESS`` marker is there). Readers take the
+latest whole version and the changes after it, so a failed or half-written merge is never seen and a retried one
+simply writes its folder again. When the changes have grown as large as the whole version, or many, they are put
+together into a new one, so a row is rewritten a few times in all, however many merges there are. Old versions are
+kept; removing them is an operator's decision.
+
+Per key the greatest row by the table's order columns counts. So a row is replaced only by a later one, new keys are
+inserted, and merging the same input twice leaves the content unchanged. Where a transactional table format with
+``MERGE`` is available on the cluster, it is the drop-in for this class.
 """
 
 from __future__ import annotations
@@ -20,45 +21,82 @@ from pyspark.sql import functions as F
 
 from tally.operators.latest import latest_per_key
 
-_PREFIX = "v="
+_WHOLE, _CHANGES = "v=", "d="
 
 
 class SnapshotTable:
-    """A keyed table under ``root`` whose rows are replaced only by rows later in ``order``."""
+    """A keyed table under ``root`` whose rows are replaced only by rows later in ``order``.
+
+    ``most_changes`` is how many merges may follow a whole version before the next one is written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str], most_changes: int = 30):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self.most_changes = most_changes
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        jvm, path, fs = self._fs()
+    def _committed(self, prefix: str) -> list[int]:
+        """Numbers of the complete folders of one kind, ascending."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        path = hadoop.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
         found = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(_PREFIX):]))
+            if name.startswith(prefix) and name[len(prefix):].isdigit():
+                if fs.exists(hadoop.Path(status.getPath(), "_SUCCESS")):
+                    found.append(int(name[len(prefix):]))
         return sorted(found)
 
+    def _bytes(self, *paths: str) -> int:
+        hadoop, conf = self.spark.sparkContext._jvm.org.apache.hadoop.fs, self.spark.sparkContext._jsc.hadoopConfiguration()
+        return sum(hadoop.Path(p).getFileSystem(conf).getContentSummary(hadoop.Path(p)).getLength() for p in paths)
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        return sorted({*self._committed(_WHOLE), *self._committed(_CHANGES)})
+
     def path_of(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:08d}"
+        """Where the whole table is written as of a version."""
+        return f"{self.root}/{_WHOLE}{version:08d}"
+
+    def changes_path(self, version: int) -> str:
+        """Where the rows that a merge brought are written."""
+        return f"{self.root}/{_CHANGES}{version:08d}"
+
+    def _parts(self, before: int | None, whole_before: int | None) -> tuple[list[int], list[int]]:
+        """The latest whole version, if any, and the changes after it, that make up the table."""
+        whole = [v for v in self._committed(_WHOLE) if whole_before is None or v < whole_before][-1:]
+        changes = [v for v in self._committed(_CHANGES) if (before is None or v < before) and (not whole or v > whole[0])]
+        return whole, changes
+
+    def _content(self, whole: list[int], changes: list[int]) -> DataFrame | None:
+        paths = [*map(self.path_of, whole), *map(self.changes_path, changes)]
+        if not paths:
+            return None
+        if not changes:
+            return self.spark.read.parquet(*paths)
+        return latest_per_key(self.spark.read.parquet(*paths), self.keys, self.order)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The latest committed version (or the latest below ``before``); None when there is none."""
-        found = [v for v in self.versions() if before is None or v < before]
-        if not found:
-            return None
-        return self.spark.read.parquet(self.path_of(found[-1]))
+        return self._content(*self._parts(before, before))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> int:
+        """Make ``rows`` the whole table from ``version`` (default: one past the latest) on; returns it.
+
+        Readers see the earlier version until the write has committed. ``rows`` may be derived from it.
+        """
+        version = version or self._next()
+        rows.write.mode("overwrite").parquet(self.path_of(version))
+        return version
+
+    def _next(self) -> int:
+        return max(self.versions(), default=0) + 1
 
     def merge(self, updates: DataFrame, version: int | None = None) -> int:
         """Merge ``updates`` into the table as ``version`` (default: one past the latest); returns it.
@@ -66,13 +104,16 @@ class SnapshotTable:
         Re-running a merge with the same ``version`` and input rewrites the same content, so a replayed
         stream batch leaves the table unchanged.
         """
-        if version is None:
-            found = self.versions()
-            version = (found[-1] + 1) if found else 1
-        current = self.read(before=version)
-        combined = updates if current is None else current.unionByName(updates.select(*current.columns))
-        merged = latest_per_key(combined, self.keys, self.order)
-        merged.write.mode("overwrite").parquet(self.path_of(version))
+        version = version or self._next()
+        changes = latest_per_key(updates, self.keys, self.order)
+        if not any(v < version for v in self.versions()):
+            return self.replace(changes, version)
+        changes.write.mode("overwrite").parquet(self.changes_path(version))
+        # A whole version of the same number may be there from before a replay: it is rewritten, not read.
+        whole, later = self._parts(version + 1, version)
+        size = self._bytes(*map(self.path_of, whole))
+        if len(later) > self.most_changes or self._bytes(*map(self.changes_path, later)) >= size:
+            self.replace(self._content(whole, later), version)
         return version
 
 

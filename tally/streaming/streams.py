@@ -204,7 +204,7 @@ def top_categories_stream(run: StreamRun, k: int = 5) -> DataFrame:
         write_sums(batch, batch_id)
         means = _result(sums, ["category", "sum_rating", "n"]).select(
             "category", (F.col("sum_rating") / F.col("n")).alias("avg_rating"))
-        top_k(means, "avg_rating", k, ["category"]).write.mode("overwrite").parquet(ranking.path_of(batch_id + 1))
+        ranking.replace(top_k(means, "avg_rating", k, ["category"]), batch_id + 1)
 
     _run(run.start(running, write, "update", "top_categories"))
     return top_k(_result(ranking, ["category", "avg_rating"]), "avg_rating", k, ["category"])

@@ -127,3 +127,19 @@ def test_merge_replaces_only_with_later_rows(spark, scratch):
     assert once == [(1, "8", 5.0), (1, "9", 4.0), (2, "8", None)]
     table.merge(latest_ratings(frame([(1, "9", 1.0, "2021-01-01 00:00:00", "2021-01-05 00:00:00")])))
     assert rows_of(table.read().select("user_id", "movie_id", "rating").collect()) == once
+
+
+def test_small_merges_write_only_their_own_rows(spark, scratch):
+    table = SnapshotTable(spark, os.path.join(scratch, "t"), ["k"], ["n"], most_changes=3)
+    table.merge(spark.range(10_000).selectExpr("id AS k", "id % 7 AS n"))
+    want = {k: k % 7 for k in range(10_000)}
+    for n in range(2, 8):
+        table.merge(spark.createDataFrame([(n, 50), (n, 40), (9, 3), (-n, n)], "k long, n long"), version=n)
+        want |= {n: 50, -n: n, 9: 3}
+        assert {r.k: r.n for r in table.read().collect()} == want
+        assert spark.read.parquet(table.changes_path(n)).count() == 3
+    whole = [n for n in range(1, 8) if os.path.exists(table.path_of(n))]
+    assert whole == [1, 5]  # one whole version after more than three merges
+    table.merge(spark.createDataFrame([(7, 50), (7, 40), (9, 3), (-7, 7)], "k long, n long"), version=7)  # a replay
+    assert {r.k: r.n for r in table.read().collect()} == want
+    assert table.read(before=2).count() == 10_000
