@@ -8,7 +8,7 @@ one row per id before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.columns import round_tenth
@@ -16,8 +16,9 @@ from tally.operators.aggregates import count_by, share_of_total
 from tally.operators.joins import join_ratings, splittable
 from tally.operators.latest import one_movie_per_id
 from tally.operators.ranking import check_k, ranked_top_k, top_k, top_k_per_group
+from tally.operators.snapshots import SnapshotTable
 from tally.operators.tokens import explode_tokens, filter_contains, genre_set, tokens
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, work_dir
 
 
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -601,3 +602,66 @@ FROM o a JOIN o b ON a.user_id = b.user_id AND a.movie_id = b.movie_id AND a.up
 
 def run_rating_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_revisions(_ratings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- a clean catalog
+
+
+def _stripped(text: Column | str) -> Column:
+    """Text without white space of any script at its ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
+def clean_movie_catalog(movies: DataFrame) -> DataFrame:
+    """``(movie_id, title, year, genres, listings)``, one clean row per movie id.
+
+    Of the listings of an id the greatest ``(title, genres)`` pair counts; ``listings`` says how many distinct ones there
+    are. A title's closing ``(YYYY)`` becomes the year. Genres are trimmed and sorted, each there once; those that differ in
+    case only are one, spelled as all rows kept spell it most often (of equally frequent spellings, the smaller one).
+    """
+    kept = movies.select("movie_id", "title", "genres").distinct().groupBy("movie_id").agg(
+        F.max(F.struct("title", "genres")).alias("best"), F.count(F.lit(1)).alias("listings")).select(
+        "movie_id", "best.*", "listings")
+    tags = kept.select("movie_id", F.explode(F.split("genres", "[|]")).alias("tag")).withColumn("tag", _stripped("tag")).where(
+        ~F.col("tag").isin("", "(no genres listed)")).withColumn("folded", F.lower("tag"))
+    votes = tags.groupBy("folded", "tag").agg(F.count(F.lit(1)).alias("n"))
+    spelled = votes.groupBy("folded").agg(F.min(F.struct(-F.col("n"), "tag"))["tag"].alias("genre"))
+    genres = tags.join(splittable(spelled), "folded").groupBy("movie_id").agg(
+        F.array_sort(F.collect_set("genre")).alias("genres"))
+    title, closing = _stripped("title"), r"(?sU)^(.*?)\s*\(([0-9]{4})\)\z"
+    year = F.regexp_extract(title, closing, 2)
+    return kept.drop("genres").join(genres, "movie_id", "left").select(
+        "movie_id", F.when(year == "", title).otherwise(F.regexp_extract(title, closing, 1)).alias("title"),
+        F.when(year != "", year).cast("int").alias("year"),
+        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"), "listings")
+
+
+CLEAN_MOVIE_CATALOG_SQL = r"""
+WITH kept AS (SELECT movie_id, title, genres, n AS listings FROM (
+  SELECT *, count(*) OVER (PARTITION BY movie_id) AS n,
+         row_number() OVER (PARTITION BY movie_id ORDER BY title DESC NULLS LAST, genres DESC NULLS LAST) AS place
+  FROM (SELECT DISTINCT movie_id, title, genres FROM movies)) WHERE place = 1),
+tags AS (SELECT movie_id, tag, lower(tag) AS folded
+         FROM (SELECT movie_id, regexp_replace(unnest(string_split(genres, '|')), '^\s+|\s+$', '', 'g') AS tag FROM kept)
+         WHERE tag NOT IN ('', '(no genres listed)')),
+spelled AS (SELECT folded, tag AS genre FROM (
+  SELECT folded, tag, row_number() OVER (PARTITION BY folded ORDER BY count(*) DESC, tag) AS place FROM tags GROUP BY 1, 2)
+  WHERE place = 1),
+lists AS (SELECT movie_id, list_sort(list(DISTINCT genre)) AS genres FROM tags JOIN spelled USING (folded) GROUP BY 1),
+named AS (SELECT movie_id, regexp_replace(title, '^\s+|\s+$', '', 'g') AS title, listings FROM kept)
+SELECT movie_id, regexp_replace(title, '\s*\([0-9]{4}\)$', '') AS title,
+       try_cast(regexp_extract(title, '\(([0-9]{4})\)$', 1) AS INTEGER) AS year, coalesce(genres, []) AS genres, listings
+FROM named LEFT JOIN lists USING (movie_id)
+"""
+
+
+def catalog_table(spark: SparkSession, root: str) -> SnapshotTable:
+    """The clean catalog as a table; readers see the earlier one until a new one is complete."""
+    return SnapshotTable(spark, root, ["movie_id"], [])
+
+
+def run_clean_movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean catalog of a tables folder as a fresh table and return it."""
+    table = catalog_table(spark, work_dir(spark, "movie-catalog"))
+    table.replace(clean_movie_catalog(_movies(spark, tables_dir)))
+    return table.read()

@@ -7,7 +7,7 @@ Categories are grouped exactly as written: case, spacing and trailing tabs all m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators.joins import splittable
@@ -282,3 +282,48 @@ FROM links WHERE related_id IS NOT NULL GROUP BY related_id
 
 def run_related_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related_in_degree(_videos(spark, tables_dir))
+
+
+def category_views_over_time(videos: DataFrame) -> DataFrame:
+    """``(category, month, n_videos, views, new_videos)``: videos and their views per category at the end of each month.
+
+    A video counts with its latest crawl up to then, so it stays when it is not crawled again and moves when its category
+    changes. ``new_videos`` are those first crawled in the month. Months have no gaps up to that of the last crawl; a
+    category has no row while it has no video, and videos without a category have none.
+
+    Each crawl adds its counts in its month, and takes back those of the crawl before, so a video's history costs as many
+    rows as it has crawled months, not one per month of the calendar.
+    """
+    last = videos.agg(F.trunc(F.max("crawl_date"), "month")).first()[0]
+    crawls = videos.groupBy("video_id", F.trunc("crawl_date", "month").alias("month")).agg(
+        F.max(F.struct("crawl_date", "category", "views")).alias("seen"))
+    before = F.lag("seen").over(Window.partitionBy("video_id").orderBy("month"))
+    event = lambda seen, sign, new: F.struct(
+        seen["category"].alias("category"), F.lit(sign).alias("n_videos"), (sign * seen["views"]).alias("views"), new.alias("new"))
+    changes = crawls.withColumn("before", before).select("month", F.explode(F.array(
+        event(F.col("seen"), 1, F.col("before").isNull().cast("int")), event(F.col("before"), -1, F.lit(0)))).alias("e")).select(
+        "month", "e.*").where(F.col("category").isNotNull()).groupBy("category", "month").agg(
+        F.sum("n_videos").alias("n_videos"), F.sum("views").alias("views"), F.sum("new").alias("new_videos"))
+    grid = changes.groupBy("category").agg(F.min("month").alias("first")).select(
+        "category", F.explode(F.sequence("first", F.lit(last).cast("date"), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("category").orderBy("month")
+    return grid.join(changes, ["category", "month"], "left").select(
+        "category", "month", F.sum("n_videos").over(so_far).alias("n_videos"), F.sum("views").over(so_far).alias("views"),
+        F.coalesce("new_videos", F.lit(0)).cast("bigint").alias("new_videos")).where(F.col("n_videos") > 0)
+
+
+CATEGORY_VIEWS_OVER_TIME_SQL = """
+WITH v AS (SELECT DISTINCT video_id, crawl_date, category, views FROM videos),
+months AS (SELECT CAST(unnest(generate_series(
+             date_trunc('month', min(crawl_date)), date_trunc('month', max(crawl_date)), INTERVAL 1 MONTH)) AS DATE) AS month FROM v),
+seen AS (SELECT month, video_id, category, views, min(crawl_date) OVER (PARTITION BY month, video_id) AS first_crawl,
+                row_number() OVER (PARTITION BY month, video_id ORDER BY crawl_date DESC) AS place
+         FROM months JOIN v ON crawl_date < month + INTERVAL 1 MONTH)
+SELECT category, month, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS views,
+       count(*) FILTER (WHERE first_crawl >= month) AS new_videos
+FROM seen WHERE place = 1 AND category IS NOT NULL GROUP BY category, month
+"""
+
+
+def run_category_views_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_views_over_time(_videos(spark, tables_dir))
