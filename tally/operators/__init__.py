@@ -12,14 +12,14 @@ from tally.operators.ranking import (
     top_k,
     top_k_per_group,
 )
-from tally.operators.similarity import column_dot_products, cosine_top_k
+from tally.operators.similarity import best_per_block_pair, cosine_top_k
 from tally.operators.snapshots import SnapshotTable
 from tally.operators.tokens import explode_tokens, filter_contains, genre_set, tokens
 
 __all__ = [
     "SnapshotTable",
     "check_k",
-    "column_dot_products",
+    "best_per_block_pair",
     "cosine_top_k",
     "count_by",
     "explode_tokens",
