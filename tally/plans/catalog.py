@@ -612,6 +612,13 @@ def _stripped(text: Column | str) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
 
 
+def titled_year(title: Column | str) -> tuple[Column, Column]:
+    """A trimmed title without its closing ``(YYYY)``, and that year as a number; null if the title has none."""
+    title, closing = _stripped(title), r"(?sU)^(.*?)\s*\(([0-9]{4})\)\z"
+    year = F.regexp_extract(title, closing, 2)
+    return (F.when(year == "", title).otherwise(F.regexp_extract(title, closing, 1)), F.when(year != "", year).cast("int"))
+
+
 def clean_movie_catalog(movies: DataFrame) -> DataFrame:
     """``(movie_id, title, year, genres, listings)``, one clean row per movie id.
 
@@ -628,11 +635,9 @@ def clean_movie_catalog(movies: DataFrame) -> DataFrame:
     spelled = votes.groupBy("folded").agg(F.min(F.struct(-F.col("n"), "tag"))["tag"].alias("genre"))
     genres = tags.join(splittable(spelled), "folded").groupBy("movie_id").agg(
         F.array_sort(F.collect_set("genre")).alias("genres"))
-    title, closing = _stripped("title"), r"(?sU)^(.*?)\s*\(([0-9]{4})\)\z"
-    year = F.regexp_extract(title, closing, 2)
+    title, year = titled_year("title")
     return kept.drop("genres").join(genres, "movie_id", "left").select(
-        "movie_id", F.when(year == "", title).otherwise(F.regexp_extract(title, closing, 1)).alias("title"),
-        F.when(year != "", year).cast("int").alias("year"),
+        "movie_id", title.alias("title"), year.alias("year"),
         F.coalesce("genres", F.array().cast("array<string>")).alias("genres"), "listings")
 
 

@@ -14,6 +14,12 @@ from tally.plans.videos import related_video_edges
 from tally.sources.tables import read_table
 
 
+def video_links(videos: DataFrame) -> DataFrame:
+    """``(src, dst)`` of the related-video links, without links of a video to itself."""
+    return related_video_edges(videos).where(F.col("video_id") != F.col("related_id")).select(
+        F.col("video_id").alias("src"), F.col("related_id").alias("dst"))
+
+
 def video_graph(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes(id), edges(src, dst))`` of the related-video links, checkpointed.
 
@@ -21,13 +27,10 @@ def video_graph(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     algorithms read them many times, so they are written once to the checkpoint folder.
     """
     links = related_video_edges(videos)
-    edges = links.where(F.col("video_id") != F.col("related_id")).select(
-        F.col("video_id").alias("src"), F.col("related_id").alias("dst")
-    )
     nodes = videos.select(F.col("video_id").alias("id")).unionByName(
         links.select(F.col("related_id").alias("id"))
     ).distinct()
-    return nodes.checkpoint(eager=True), edges.checkpoint(eager=True)
+    return nodes.checkpoint(eager=True), video_links(videos).checkpoint(eager=True)
 
 
 def related_video_pagerank(videos: DataFrame, tol: float = 1e-4) -> DataFrame:
@@ -51,7 +54,7 @@ def related_video_hops(videos: DataFrame, seed: str | DataFrame | None = None, m
     ``seed`` is a video id or a one-column DataFrame of ids; by default the video with the most outgoing
     links (ties: smaller id), chosen by Spark without leaving the cluster.
     """
-    nodes, edges = video_graph(videos)
+    edges = video_links(videos).checkpoint(eager=True)
     if seed is None:
         seeds = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n")).orderBy(
             F.col("n").desc(), F.col("id").asc()
