@@ -56,11 +56,12 @@ def record(page_id: int | None, url: str | None, html: str | None, refers_to: in
 
 
 def write_archives(pages: DataFrame, path: str, least: int = 0, date: str = "1970-01-01T00:00:00Z",
-                   per_file: int = 20_000) -> None:
-    """Write ``(page_id, url, html)`` as WARC files in a new folder; null html is an empty page.
+                   file_bytes: int = 1 << 26) -> None:
+    """Write ``(page_id, url, html)`` as WARC files under a new folder; null html is an empty page.
 
     Of pages with equal html of at least ``least`` bytes the one with the largest id is stored, and the others
-    revisit it. Files hold at most ``per_file`` records. Pages without an id get a random one, and none revisits them.
+    revisit it. Rows that repeat this id are all stored. Pages without an id get a random one, and none revisits them.
+    A file ends with the record that takes it past ``file_bytes``. Files are plain sequences of gzip members.
     """
     pages = pages.select("page_id", "url", "html").withColumn(
         "key", F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)))
@@ -68,14 +69,28 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, date: str = "197
         F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for rows in batches:
-            records = [record(r["page_id"], r["url"], r["html"], None if r["last"] in (None, r["page_id"]) else
-                              r["last"], date) for r in rows.to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
+            records, parts = [], []
+            for r in rows.to_pylist():
+                repeats = None if r["last"] in (None, r["page_id"]) else r["last"]
+                records.append(_line(record(r["page_id"], r["url"], r["html"], repeats, date)))
+                parts.append(written // file_bytes)
+                written += len(records[-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(records, pa.binary()), pa.array(parts, pa.int32())], names=["record", "part"])
 
-    # The text writer puts the bytes down as they are, each record followed by the zero byte that may pad members.
-    pages.join(splittable(again), "key", "left").drop("key").mapInArrow(run, "record binary").select(
-        F.col("record").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path)
+    # The text writer puts the bytes down as they are and ends each record with the zero byte that ``_line`` took off.
+    pages.join(splittable(again), "key", "left").drop("key").mapInArrow(run, "record binary, part int").select(
+        F.col("record").cast("string"), "part").write.partitionBy("part").option("lineSep", "\0").text(path)
+
+
+def _line(member: bytes) -> bytes:
+    """A gzip member less the zero byte at its end, the highest of its length.
+
+    If the content has 16 MB or more, that byte is another one, and an empty member follows.
+    """
+    return (member if member[-1] == 0 else member + zlib.compress(b"", wbits=31))[:-1]
 
 
 def _member(content: bytes, at: int) -> tuple[bytes, int]:
@@ -137,6 +152,9 @@ def salvage(content: bytes) -> Iterator[dict]:
         try:
             if content.startswith(_MEMBER, at):
                 data, end = _member(content, at)
+                if not data and lost is None:
+                    at = end
+                    continue
                 fields, size = _parse(data, 0)
                 if data[size:].strip(b"\0\r\n"):
                     raise ValueError("more than a record")
@@ -179,7 +197,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                         rows = []
                 yield batch(rows)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, ARCHIVE_SCHEMA)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "content").mapInArrow(run, ARCHIVE_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
