@@ -23,6 +23,8 @@ from tally.sources import read_table, work_dir
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _NEXT = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.")
 _CHUNK = 1 << 16
+#: Runs of records that make up a full file.
+_RUNS = 16
 
 ARCHIVE_SCHEMA = ("path string, start long, end long, problem string, record_type string, record_id string, "
                   "refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary")
@@ -61,7 +63,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, date: str = "197
 
     Of pages with equal html of at least ``least`` bytes the one with the largest id is stored, and the others
     revisit it. Rows that repeat this id are all stored. Pages without an id get a random one, and none revisits them.
-    A file ends with the record that takes it past ``file_bytes``. Files are plain sequences of gzip members.
+    A file has about ``file_bytes`` at most, more only if single records are large. Files are plain sequences of gzip members.
     """
     pages = pages.select("page_id", "url", "html").withColumn(
         "key", F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)))
@@ -69,28 +71,29 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, date: str = "197
         F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
+        held, size = [], 0
         for rows in batches:
-            records, parts = [], []
             for r in rows.to_pylist():
                 repeats = None if r["last"] in (None, r["page_id"]) else r["last"]
-                records.append(_line(record(r["page_id"], r["url"], r["html"], repeats, date)))
-                parts.append(written // file_bytes)
-                written += len(records[-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(records, pa.binary()), pa.array(parts, pa.int32())], names=["record", "part"])
+                held.append(record(r["page_id"], r["url"], r["html"], repeats, date))
+                size += len(held[-1])
+                if size >= file_bytes // _RUNS:
+                    yield pa.RecordBatch.from_arrays([pa.array([_line(b"".join(held))], pa.binary())], names=["records"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([_line(b"".join(held))], pa.binary())], names=["records"])
 
-    # The text writer puts the bytes down as they are and ends each record with the zero byte that ``_line`` took off.
-    pages.join(splittable(again), "key", "left").drop("key").mapInArrow(run, "record binary, part int").select(
-        F.col("record").cast("string"), "part").write.partitionBy("part").option("lineSep", "\0").text(path)
+    # The text writer puts the bytes down as they are and ends each run with the zero byte that ``_line`` took off.
+    pages.join(splittable(again), "key", "left").drop("key").mapInArrow(run, "records binary").select(
+        F.col("records").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", _RUNS).text(path)
 
 
-def _line(member: bytes) -> bytes:
-    """A gzip member less the zero byte at its end, the highest of its length.
+def _line(members: bytes) -> bytes:
+    """A run of gzip members less the zero byte at its end, the highest of the last one's length.
 
     If the content has 16 MB or more, that byte is another one, and an empty member follows.
     """
-    return (member if member[-1] == 0 else member + zlib.compress(b"", wbits=31))[:-1]
+    return (members if members[-1] == 0 else members + zlib.compress(b"", wbits=31))[:-1]
 
 
 def _member(content: bytes, at: int) -> tuple[bytes, int]:
