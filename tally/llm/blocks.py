@@ -6,6 +6,8 @@ of its blocks meet in a task of their own, so no task ever holds a whole hot gro
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_row(rows: DataFrame, find: Callable[[DataFrame], DataFrame], *references: str) -> DataFrame:
+    """What ``find`` says about rows whose ``doc_id`` may repeat or be missing: one result per row.
+
+    Unless all ids are there and differ, ``find`` sees the rows numbered in the order of their ids, those without one last.
+    In its result, ``doc_id`` and the ``references``, columns that name other rows, are turned back into ids.
+    """
+    if rows.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return find(rows)
+    ordered = rows.orderBy(F.col("doc_id").asc_nulls_last(), F.monotonically_increasing_id())
+    numbered = stored(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    found = find(numbered.drop("doc_id").withColumnRenamed("row", "doc_id"))
+    columns = found.columns
+    for column in ("doc_id", *references):
+        names = numbered.select(F.col("row").alias(column), F.col("doc_id").alias("name"))
+        found = found.join(names, column, "left").drop(column).withColumnRenamed("name", column)
+    return found.select(columns)
+
+
 def perhaps_in(rows: DataFrame, column: str, keys: DataFrame, bits: int = 1 << 26) -> DataFrame:
     """The rows whose integer ``column`` may be among the keys (a table of one column), ahead of a join on it.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.blocks import TASK, Linked, in_blocks, stored
+from tally.llm.blocks import TASK, Linked, by_row, in_blocks, stored
 from tally.operators.graph import connected_components
 from tally.operators.joins import splittable
 from tally.sources import read_table
@@ -221,10 +221,18 @@ def vector_near_duplicates(
 
     Vectors are linked when their cosine, in double precision, is at least ``threshold``. A vector that is null,
     zero, or has a null or non-finite component links with nothing, nor do vectors of different sizes. The vector
-    with the smallest id of a component is kept. Rows without an id are kept and have no component. ``sample``
-    vectors, at most, are collected for the audit; while it finds less than ``recall``, the search widens.
+    with the smallest id of a component is kept. Rows that repeat an id are vectors of their own, of which the first may be
+    kept; those without an id come last. ``sample`` vectors, at most, are collected for the audit; while it finds less than
+    ``recall``, the search widens.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("doc_id"), F.col(vector_col).alias("vector"))
+    found = by_row(rows, lambda rows: _components(rows, threshold, recall, sample), "component_id")
+    return found.withColumnRenamed("doc_id", "vec_id")
+
+
+def _components(rows: DataFrame, threshold: float, recall: float, sample: int) -> DataFrame:
+    """The components of vectors with different ids."""
+    rows = rows.withColumnRenamed("doc_id", "id")
     usable = stored(rows.where("id is not null").mapInArrow(_unit_rows, "id long, unit binary"), "unit-vectors")
     points = stored(usable.groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "points")
     n, k, miss, seed = points.count(), NEIGHBOURS, 0.001, 0
@@ -237,7 +245,7 @@ def vector_near_duplicates(
     linked = usable.join(splittable(per_unit), "unit").select("id", "component", "n").distinct()
     component = F.coalesce("component", "id")
     return rows.select("id").join(linked, "id", "left").select(
-        F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
+        F.col("id").alias("doc_id"), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 

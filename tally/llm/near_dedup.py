@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.blocks import TASK, Linked, in_blocks, pairs_within, perhaps_in, stored
+from tally.llm.blocks import TASK, Linked, by_row, in_blocks, pairs_within, perhaps_in, stored
 from tally.llm.words import mix, release_memory, run_hashes, slices, split_words
 from tally.operators.graph import connected_components
 from tally.operators.joins import splittable
@@ -167,10 +167,15 @@ def near_duplicates(
     Two documents are linked when the Jaccard similarity of their sets of ``size``-word shingles (A to Z
     lower-cased) is at least ``similarity``. ``component_id`` is the smallest id reachable over links, and the
     document that bears it is kept. A text that is null or has no words has no shingles and links with nothing.
-    Rows that repeat an id get the same component; rows without an id are kept and have none. Other columns of
-    the input play no part.
+    Rows that repeat an id are documents of their own, of which the first may be kept; those without an id come last.
+    Other columns of the input play no part.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return by_row(docs, lambda rows: _components(rows, size, similarity), "component_id")
+
+
+def _components(docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The components of documents with different ids."""
     sketches = stored(docs.mapInArrow(
         _sketch(size),
         "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"), "sketches")

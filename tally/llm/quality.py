@@ -113,8 +113,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 50_000, trees: i
     n = usable.count()
     if n > most:
         usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * most / n))
-    rows = stored(docs.select("doc_id", _statistics("text").alias("statistics")).join(usable, "doc_id").select(
-        array_to_vector("statistics").alias("features"), "label"), "quality-training")
+    # At most about ``most`` labels are left, so they can be broadcast; only their documents are looked at.
+    learnt = docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id")
+    rows = stored(learnt.select(
+        array_to_vector(_statistics("text")).alias("features"), "label"), "quality-training")
     if rows.select("label").distinct().count() < 2:
         return None
     return flatten(GBTClassifier(maxIter=trees, maxDepth=4, maxBins=64, stepSize=0.3, seed=1).fit(rows.coalesce(4)))
@@ -130,7 +132,10 @@ def quality_score(text: str | Column, forest: Forest | None) -> Column:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``(doc_id, held_out, score, predicted)``, one row per document; null texts are scored as empty ones."""
+    """``(doc_id, held_out, score, predicted)``, one row per document; null texts are scored as empty ones.
+
+    Rows that repeat an id are scored by their own texts, and all of them are learnt from if the id has a label.
+    """
     score = quality_score("text", fit_quality(docs, labels))
     return docs.select("doc_id", held_out("doc_id").alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))

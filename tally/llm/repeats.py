@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.blocks import stored
+from tally.llm.blocks import by_row, stored
 from tally.llm.words import RangeHasher, Words, column_bytes, run_hashes, slices, split_words
 from tally.operators.joins import splittable
 from tally.sources import read_table
@@ -101,12 +101,16 @@ def repeated_runs(docs: DataFrame, least: int = 20, id_col: str = "doc_id", text
     """``(doc_id, start, windows)``: runs of windows of ``least`` words that occur earlier in the corpus too.
 
     Words are numbered from 0. Earlier means in a document with a smaller id, or further ahead in the same one.
-    A run of ``windows`` windows covers ``windows + least - 1`` words. Rows without an id are left out; rows that
-    repeat an id count as one document.
+    A run of ``windows`` windows covers ``windows + least - 1`` words. Rows that repeat an id are documents of their own,
+    one after the other, and those without an id come last.
     """
+    return by_row(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), lambda rows: _runs(rows, least))
+
+
+def _runs(docs: DataFrame, least: int) -> DataFrame:
+    """The repeated runs of documents with different ids."""
     if least < GRAM:
         raise ValueError(f"a repeat has at least {GRAM} words")
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType.simpleString()
     segments = docs.mapInArrow(
         _segment_rows(least), f"anchor long, content long, doc_id {kind}, start int, windows int")
@@ -153,13 +157,15 @@ def _cut(least: int):
 def without_repeats(docs: DataFrame, least: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_words, n_removed, text)``: every text less the words that an earlier repeat covers.
 
-    The kept words are joined by single spaces. One row per input row; a null text has no words, and rows without
-    an id keep all of theirs. See ``repeated_runs`` for what repeats.
+    The kept words are joined by single spaces. One row per input row, also if ids repeat or are missing; a null text has
+    no words. See ``repeated_runs`` for what repeats.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    runs = repeated_runs(docs, least, id_col, text_col).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "windows")).alias("runs"))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return by_row(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), lambda rows: _without(rows, least))
+
+
+def _without(rows: DataFrame, least: int) -> DataFrame:
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    runs = _runs(rows, least).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     return rows.join(runs, "doc_id", "left").mapInArrow(
         _cut(least), f"doc_id {kind}, n_words long, n_removed long, text string")
 

@@ -33,11 +33,19 @@ NOVEL = "novel"
 #: between its parts, two where a part is empty, but not at its ends.
 _SENSITIVE = re.compile(
     r"(?:passphrase|password|passwd|pwd|secret|token|(?:api|private|access)[ _-]?key|credential|bearer"
-    r"|authorization|signature)[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])"
+    r"|authorization|signature)[\s\S]{0,24}?(?<![A-Za-z0-9+/_=-])"
     r"((?!\.)(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])(?=(?:[A-Za-z0-9+/_=-]|\.(?=\.?[A-Za-z0-9+/_=-])){16})"
     r"[A-Za-z0-9+/_=-]+(?:\.{1,2}[A-Za-z0-9+/_=-]+)*)",
     re.IGNORECASE | re.ASCII)
 
+#: Places that hold secrets by their form: the body of a private key block, a password inside a URL, and a signature or
+#: key among the parameters of a link.
+_PLACES = [
+    re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY[A-Z ]{0,10})-----\s*([^-]{16,}?)\s*-----END \1-----"),
+    re.compile(r"(://)[^\s:/@]{0,100}:([^\s@/]{6,200})@"),
+    re.compile(r"([?&])[\w.-]{0,40}(?:sig|signature|key|token|auth|secret|credential)=([A-Za-z0-9%+/_.~-]{16,})", re.IGNORECASE),
+]
+
 _PART = re.compile(r"[^.]+")
 
 #: Names that code is full of, so that they count as known.
@@ -97,7 +105,8 @@ def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int,
 
     Pattern matches are always reported. Other strings are reported as ``novel`` if they stand after a word that
     announces a secret and add at least ``novelty`` bytes per character, or nearly what a random string over their own
-    alphabet would, as a whole or in one of the parts between dots. Parts that touch a pattern match are left out.
+    alphabet would, as a whole or in one of the parts between dots. Parts that touch a pattern match are left out. The same
+    measure holds for private key blocks, passwords inside URLs and signatures in links, whatever words stand before them.
     """
     spans = []
     for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
@@ -110,6 +119,12 @@ def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int,
         if any(_is_novel(text, run, novelty) for run in runs):
             for start, end in ((run[0][0], run[-1][1]) for run in runs):
                 spans.append((start, len(PATTERNS), NOVEL, end, added_bytes(text, start, end)))
+    for place in _PLACES:
+        for m in place.finditer(text):
+            start, end = m.span(2)
+            added = added_bytes(text, start, end)
+            if added >= _least_bytes(m[2], novelty) and not any(s[0] <= start and end <= s[3] for s in spans):
+                spans.append((start, len(PATTERNS), NOVEL, end, added))
     return [(kind, start, end, added) for start, _, kind, end, added in sorted(spans)]
 
 
