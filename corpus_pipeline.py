@@ -17,7 +17,7 @@ from tally.llm.near_dedup import near_duplicates
 from tally.llm.packing import packed_documents
 from tally.llm.quality import fit_quality, quality_score
 from tally.llm.secrets import redact_secrets
-from tally.sources import read_table
+from tally.sources import read_table, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +66,23 @@ STAGES = [
 ]
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``; each stage's result is written to the shared folder and read back.
+
+    Once a stage is written, the result of the one before it is removed, so only texts without secrets stay there.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = work_dir(spark, name)
+        kept = stage(spark, docs, sf_dir)
+        kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+        if earlier:
+            _remove(spark, earlier)
+        earlier = path
     return STAGES[-1][1](spark, docs, sf_dir)
