@@ -242,7 +242,7 @@ def genre_mean_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-_ONE_MOVIE_GENRES_SQL = """
+ONE_MOVIE_GENRES_SQL = """
 one AS (
   SELECT movie_id, title, genres FROM (
     SELECT *, row_number() OVER (PARTITION BY movie_id
@@ -255,7 +255,7 @@ mg AS (
 """
 
 GENRE_MEAN_RATINGS_SQL = (
-    "WITH " + _ONE_MOVIE_GENRES_SQL + """
+    "WITH " + ONE_MOVIE_GENRES_SQL + """
 SELECT mg.genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating
 FROM mg JOIN ratings r ON r.movie_id = mg.movie_id
 WHERE r.rating IS NOT NULL
@@ -283,7 +283,7 @@ def top_movies_per_genre(
 
 
 TOP_MOVIES_PER_GENRE_SQL = (
-    "WITH " + _ONE_MOVIE_GENRES_SQL + """,
+    "WITH " + ONE_MOVIE_GENRES_SQL + """,
 pm AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating
        FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(*) >= 20),
 ranked AS (
@@ -321,7 +321,7 @@ def genre_pair_counts(movies: DataFrame) -> DataFrame:
 
 
 GENRE_PAIR_COUNTS_SQL = (
-    "WITH " + _ONE_MOVIE_GENRES_SQL + """
+    "WITH " + ONE_MOVIE_GENRES_SQL + """
 SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_movies
 FROM mg a JOIN mg b ON a.movie_id = b.movie_id AND a.genre < b.genre
 GROUP BY 1, 2
