@@ -1,4 +1,4 @@
-"""The streaming reports over a folder of tables: each reads its table file as a stream.
+"""The streaming reports over a folder of tables: each reads its table, a file or a folder of files, as a stream.
 
 Checkpoint and result live in a fresh folder of the shared working area per call.
 """
@@ -24,17 +24,19 @@ FROM ratings GROUP BY 1, 2
 """
 
 
-def _source_bytes(spark: SparkSession, folder: str, pattern: str) -> int:
+def _source_files(spark: SparkSession, folder: str, pattern: str) -> tuple[bool, int]:
+    """Whether ``pattern`` names folders of files rather than files, and how many bytes they hold."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + pattern)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return sum(status.getLen() for status in found) if found else 0
+    found = fs.globStatus(path) or []
+    size = sum(fs.getContentSummary(status.getPath()).getLength() for status in found)
+    return any(status.isDirectory() for status in found), size
 
 
 def _stream_run(spark: SparkSession, tables_dir: str, table: str, name: str,
                 bytes_per_state_partition: int = 32 << 20) -> streams.StreamRun:
-    """A stream over one table file, with a fresh checkpoint and result folder.
+    """A stream over one table, a file or a folder of files, with a fresh checkpoint and result folder.
 
     The state store's partition count is fixed when a checkpoint starts; it is sized from the
     source's bytes (at most the session's shuffle partitions) so a small table does not pay for a
@@ -43,9 +45,11 @@ def _stream_run(spark: SparkSession, tables_dir: str, table: str, name: str,
     root = work_dir(spark, name)
     pattern = f"{table}.parquet"
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = _source_bytes(spark, tables_dir, pattern)
+    is_folder, size = _source_files(spark, tables_dir, pattern)
     state = max(1, min(most, -(-size // bytes_per_state_partition)))
-    return streams.StreamRun(spark, tables_dir, root + "/checkpoint", root + "/result", pattern=pattern,
+    # A file stream starts from a folder: the table's own, or the one its file lies in.
+    source, pattern = (f"{tables_dir.rstrip('/')}/{pattern}", None) if is_folder else (tables_dir, pattern)
+    return streams.StreamRun(spark, source, root + "/checkpoint", root + "/result", pattern=pattern,
                              state_partitions=state)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.snapshots import SnapshotTable, with_batch
 from tally.plans import catalog, trips, videos
+from tally.plans import streams as plans
 from tally.plans.snapshots import latest_ratings, rating_table
 from tally.streaming import streams
 
@@ -143,3 +144,16 @@ def test_small_merges_write_only_their_own_rows(spark, scratch):
     table.merge(spark.createDataFrame([(7, 50), (7, 40), (9, 3), (-7, 7)], "k long, n long"), version=7)  # a replay
     assert {r.k: r.n for r in table.read().collect()} == want
     assert table.read(before=2).count() == 10_000
+
+
+TABLE_STREAMS = [
+    ("movies", plans.run_genre_counts_stream),
+]
+
+
+@pytest.mark.parametrize("table, stream", TABLE_STREAMS, ids=[s[1].__name__ for s in TABLE_STREAMS])
+def test_table_may_be_a_folder_of_files(spark, scratch, table, stream):
+    rows = spark.read.parquet(os.path.join(tables_dir("sf0.01"), f"{table}.parquet"))
+    rows.repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    got, want = stream(spark, scratch), stream(spark, tables_dir("sf0.01"))
+    assert rows_of(got.collect()) == rows_of(want.collect()) != []
