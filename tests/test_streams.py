@@ -149,6 +149,7 @@ def test_small_merges_write_only_their_own_rows(spark, scratch):
 TABLE_STREAMS = [
     ("movies", plans.run_genre_counts_stream),
     ("ratings", plans.run_hourly_rating_counts_stream),
+    ("videos", plans.run_top_categories_stream),
 ]
 
 
