@@ -150,6 +150,7 @@ TABLE_STREAMS = [
     ("movies", plans.run_genre_counts_stream),
     ("ratings", plans.run_hourly_rating_counts_stream),
     ("videos", plans.run_top_categories_stream),
+    ("ratings", plans.run_movie_mean_ratings_stream),
 ]
 
 
