@@ -151,6 +151,7 @@ TABLE_STREAMS = [
     ("ratings", plans.run_hourly_rating_counts_stream),
     ("videos", plans.run_top_categories_stream),
     ("ratings", plans.run_movie_mean_ratings_stream),
+    ("videos", plans.run_video_snapshot_upsert_stream),
 ]
 
 
