@@ -152,6 +152,7 @@ TABLE_STREAMS = [
     ("videos", plans.run_top_categories_stream),
     ("ratings", plans.run_movie_mean_ratings_stream),
     ("videos", plans.run_video_snapshot_upsert_stream),
+    ("ratings", plans.run_watermarked_rating_counts_stream),
 ]
 
 
