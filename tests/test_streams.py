@@ -153,6 +153,7 @@ TABLE_STREAMS = [
     ("ratings", plans.run_movie_mean_ratings_stream),
     ("videos", plans.run_video_snapshot_upsert_stream),
     ("ratings", plans.run_watermarked_rating_counts_stream),
+    ("trips", plans.run_weekday_totals_stream),
 ]
 
 
