@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.plans.snapshots import RATING_COLUMNS
 from tally.sources.tables import read_table
 
 
-def known_before(ratings: DataFrame, key: str, count: str, mean: str) -> DataFrame:
+def known_before(ratings: DataFrame, key: str, count: str, mean: str, many: int = 100_000) -> DataFrame:
     """Add the number and mean of the other ratings with the same ``key`` that had arrived when each was made.
 
-    Arrivals and questions ("what had arrived by now?") are put on one time line per key and summed up along it. Time is
-    cut into hours: sums over whole hours are small tables, and only the events within one hour of one key must be sorted
-    together, so a key with very many ratings is spread over as many tasks as it has hours.
+    Arrivals and questions ("what had arrived by now?") are put on one time line per key and summed up along it, which
+    takes one shuffle. The line of a key with more than ``many`` ratings is cut into hours, and each hour starts from the
+    sums of those before it, so such a key is spread over as many tasks as it has hours.
     """
     columns = ratings.columns
-    questions = ratings.select(
-        F.col(key).alias("key"), F.col("rated_at").alias("at"), F.lit(0).alias("n"), F.lit(0.0).alias("rating"),
-        F.struct(*columns).alias("asked"))
-    arrivals = ratings.select(F.col(key).alias("key"), F.col("loaded_at").alias("at"), F.lit(1).alias("n"), "rating")
-    events = questions.unionByName(arrivals, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at"))
-    # At equal times questions come first: what arrives at that very moment is not known yet.
-    so_far = Window.partitionBy("key", "hour").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, -1)
-    within = events.select("key", "hour", "asked", F.sum("n").over(so_far).alias("n"), F.sum("rating").over(so_far).alias("total"))
+    row = F.struct(*columns)
+    busy = ratings.groupBy(F.col(key).alias("busy")).count().where(F.col("count") > many)
+
+    def events(asked: list[Column], arrived: list[Column]) -> DataFrame:
+        question = F.struct(F.col("rated_at").alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("rating"), *asked)
+        arrival = F.struct(F.col("loaded_at").alias("at"), F.lit(1).cast("long").alias("n"), "rating", *arrived)
+        both = ratings.select(F.col(key).alias("key"), F.inline(F.array(question, arrival))).where("n = 0 or at is not null")
+        return both.join(F.broadcast(busy), F.col("key").eqNullSafe(F.col("busy")), "left").withColumn(
+            "hour", F.when(F.col("count").isNotNull(), F.date_trunc("hour", "at")))
+
     earlier = Window.partitionBy("key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = events.groupBy("key", "hour").agg(F.sum("n").alias("n"), F.sum("rating").alias("total")).select(
-        F.col("key").alias("past_key"), F.col("hour").alias("past_hour"),
-        F.sum("n").over(earlier).alias("past_n"), F.sum("total").over(earlier).alias("past_total"))
-    joined = within.where(F.col("asked").isNotNull()).join(
-        hours, F.col("key").eqNullSafe(F.col("past_key")) & (F.col("hour") == F.col("past_hour")))
+    past = events([], []).where(F.col("count").isNotNull()).groupBy("key", "hour").agg(
+        F.sum("n").alias("n"), F.sum("rating").alias("rating")).select(
+        "key", "hour", F.sum("n").over(earlier).alias("n"), F.sum("rating").over(earlier).alias("rating"))
+    asked = events([row.alias("asked")], [F.when(F.lit(False), row).alias("asked")])
+    line = asked.drop("busy", "count").unionByName(past, allowMissingColumns=True)
+    # The sums of earlier hours have no time and come first. At equal times questions do: what arrives at that very
+    # moment is not known yet.
+    so_far = Window.partitionBy("key", "hour").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, -1)
+    summed = line.select("asked", F.sum("n").over(so_far).alias("n"), F.sum("rating").over(so_far).alias("total")).where(
+        F.col("asked").isNotNull())
     # A row that is stamped as loaded before it was made must not count for itself.
     itself = F.col("asked.loaded_at") < F.col("asked.rated_at")
-    added = lambda now, past, own: (
-        F.coalesce(now, F.lit(0)) + F.coalesce(past, F.lit(0)) - F.when(itself, own).otherwise(F.lit(0)))
-    known = joined.select("asked.*", added("n", "past_n", F.lit(1)).cast("bigint").alias(count),
-                          added("total", "past_total", F.col("asked.rating")).alias("total"))
+    others = lambda known, own: F.coalesce(F.col(known), F.lit(0)) - F.when(itself, own).otherwise(F.lit(0))
+    known = summed.select("asked.*", others("n", F.lit(1)).alias(count), others("total", F.col("asked.rating")).alias("total"))
     return known.select(*columns, count, F.when(F.col(count) > 0, F.col("total") / F.col(count)).alias(mean))
 
 

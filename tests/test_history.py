@@ -58,6 +58,20 @@ def test_no_task_sorts_all_ratings_of_a_hot_movie(spark):
     assert got.where(F.col("n") == F.col("user_id")).count() == 5000
 
 
+def test_keys_cut_into_hours_give_the_same_features(spark):
+    numbers = random.Random(5)
+    rows = {(user, "a" if user % 3 else "b", 3.0, at(made), at(made + late)) for user, made, late in (
+        (n, 20 * numbers.randrange(0, 60), numbers.choice([-90, 0, 20, 3000])) for n in range(200))}
+    got = history.known_before(spark.createDataFrame(list(rows), RATINGS), "movie_id", "n", "mean", many=100).collect()
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in got} == {row: feature[:2] for row, feature in known(list(rows)).items()}
+
+
+def test_features_take_few_shuffles(spark):
+    plan = history.rating_history_features(spark.createDataFrame([], RATINGS))._jdf.queryExecution().executedPlan().toString()
+    lines = [line for line in plan.splitlines() if "Exchange hashpartitioning(key" in line and "asked" not in line]
+    assert len(lines) <= 6, plan
+
+
 def test_category_views_follow_crawls(spark):
     d = lambda month, day=1: datetime.date(2021, month, day)
     rows = [("v1", "A", 10, d(1)), ("v1", "A", 15, d(1, 9)), ("v1", "A", 15, d(1, 9)), ("v1", "B", 40, d(3)),
