@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tally.operators.joins import splittable
-
 
 def item_offsets(rows: DataFrame, penalty: float, precision: float = 1e-9, max_steps: int = 500) -> DataFrame:
     """``(item, offset)`` for rows ``(user, item, value)`` without nulls, each pair of user and item at most once.
@@ -18,11 +16,23 @@ def item_offsets(rows: DataFrame, penalty: float, precision: float = 1e-9, max_s
     sends one number per item to the rows and back by way of the users, and checkpoints a table of the items.
     """
     rows = rows.select("user", "item", "value").checkpoint()
-
+    pairs, parts = rows.select("user", "item"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_user, by_item = pairs.repartition(parts, "user").persist(), pairs.repartition(parts, "item").persist()
+    try:
+        return _solved(rows, by_user, by_item, penalty, precision, max_steps)
+    finally:
+        by_user.unpersist()
+        by_item.unpersist()
+
+
+def _solved(
+    rows: DataFrame, by_user: DataFrame, by_item: DataFrame, penalty: float, precision: float, max_steps: int,
+) -> DataFrame:
+    """The offsets; the pairs of user and item lie ready by either, so that a step only moves sums."""
     def shared(values: DataFrame) -> DataFrame:
         """What users' offsets take from each item if they explain ``value``."""
         users = values.groupBy("user").agg((F.sum("value") / (F.count(F.lit(1)) + F.lit(penalty))).alias("share"))
-        return rows.select("user", "item").join(splittable(users), "user").groupBy("item").agg(F.sum("share").alias("shared"))
+        return by_user.join(users, "user").groupBy("item").agg(F.sum("share").alias("shared"))
 
     def measured(state: DataFrame) -> tuple[float, float]:
         found = state.agg(F.sum(F.col("left") ** 2 / F.col("weight")), F.max(F.abs("left"))).first()
@@ -36,7 +46,7 @@ def item_offsets(rows: DataFrame, penalty: float, precision: float = 1e-9, max_s
     for _ in range(max_steps):
         if worst <= penalty * precision:
             return state.select("item", "offset")
-        along = rows.select("user", "item").join(splittable(state.select("item", F.col("way").alias("value"))), "item")
+        along = by_item.join(state.select("item", F.col("way").alias("value")), "item")
         watch = Observation()
         state = state.join(shared(along), "item").withColumn(
             "change", F.col("weight") * F.col("way") - F.col("shared")).drop("shared").observe(

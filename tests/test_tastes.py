@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tally.operators import offsets
 from tally.plans import tastes
 
 from .conftest import duck_for, tables_dir
@@ -37,3 +38,18 @@ def test_strict_users_do_not_lower_a_score(spark):
     assert (got["strict"].avg_rating, got["lenient"].avg_rating, got["strict"].n_ratings) == (2.0, 4.0, 30)
     assert abs(got["lenient"].score - got["strict"].score) < 0.5
     assert tastes.adjusted_movie_scores(table.limit(0)).isEmpty()
+
+
+def test_fitting_steps_shuffle_only_sums(spark, monkeypatch):
+    plans, solved = [], offsets._solved
+
+    def watched(rows, by_user, by_item, *rest):
+        for pairs, key in ((by_user, "user"), (by_item, "item")):
+            assert pairs.count() == 45  # fills the cache, whose partitions the plan then knows
+            plans.append(pairs.groupBy(key).count()._jdf.queryExecution().executedPlan().toString())
+        return solved(rows, by_user, by_item, *rest)
+
+    monkeypatch.setattr(offsets, "_solved", watched)
+    rows = spark.createDataFrame([(u, i, float(u * i % 3)) for u in range(9) for i in range(5)], "user long, item long, value double")
+    assert offsets.item_offsets(rows, 5.0).count() == 5
+    assert len(plans) == 2 and not any("ENSURE_REQUIREMENTS" in plan for plan in plans)
