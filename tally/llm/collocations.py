@@ -45,14 +45,20 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, n
 
 
+def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes of each range as a string."""
+    offsets = np.r_[0, np.cumsum(ends - starts)]
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at]))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text", _SLICE):
         ids, _, words, row = _tokens(rows)
         first, n = _counted(ids)
-        text = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first])]
         yield pa.RecordBatch.from_arrays(
-            [rows.column("lang").take(pa.array(row[first])), pa.array(ids.view(np.int64)[first]), pa.array(text, pa.string()),
-             pa.array(n)], names=["lang", "id", "word", "n"])
+            [rows.column("lang").take(pa.array(row[first])), pa.array(ids.view(np.int64)[first]),
+             _texts(words.data, words.starts[first], words.ends[first]), pa.array(n)], names=["lang", "id", "word", "n"])
 
 
 def _bits(words: DataFrame, first: str, last: str) -> Broadcast:
@@ -134,7 +140,7 @@ def _rarest(words: DataFrame, many: int) -> DataFrame:
 
 def collocations(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most: int = 2000, least: int = 100, longest: int = 5,
-    ahead: int = 10,
+    ahead: int = 50,
 ) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: the ``most`` best phrases of each language.
 
@@ -144,8 +150,8 @@ def collocations(
     language; its lowest-scoring cut counts, the first of equal ones. A phrase is left out if a longer one that contains it
     occurs as often. Equal scores go by ``a``, falling, then by the phrase's bytes.
 
-    A null language is ``und``, and a null text has no words. Rows may repeat; other columns play no part. ``ahead * most``
-    words of each language are opened first. Words are told apart by 64-bit hashes once their own counts are known.
+    A null language is ``und``, and a null text has no words. Rows may repeat; other columns play no part. Words that
+    occur up to ``ahead * least`` times are opened first. Words are told apart by 64-bit hashes once their own counts are known.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     words = stored(texts.mapInArrow(_word_counts, "lang string, id long, word string, n long").groupBy(
@@ -153,8 +159,9 @@ def collocations(
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     words = stored(words.where(F.col("n") >= least).join(totals, "lang"), "frequent-words")
     singles, frequent = words.select(F.array("id").alias("phrase"), "n"), _bits(words, "id", "id")
-    many, settled = ahead * most, []
-    open_languages = stored(_rarest(words, many), "open-languages")
+    many, settled = 10 * most, []
+    open_languages = stored(words.groupBy("lang").agg(F.max("n").alias("top")).select(
+        "lang", F.least("top", F.lit(ahead * least)).alias("reach"), "top"), "open-languages")
     while not open_languages.isEmpty():
         opened = stored(words.join(open_languages, "lang").where(F.col("n") <= F.col("reach")), "open-words")
         ends, some = _bits(opened, "id", "id"), texts.join(open_languages.select("lang"), "lang", "left_semi")
