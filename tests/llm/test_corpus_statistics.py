@@ -57,6 +57,22 @@ def test_documents_that_are_mostly_common_lines_are_rejected(spark):
     assert {r.doc_id for r in got if not r.kept} == {None, 20, 21, 22}
 
 
+def test_texts_that_are_no_prose_are_rejected(spark):
+    # All texts are made up for the test.
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    prose = " ".join(words)
+    texts = {
+        "prose": prose, "symbols": " ".join(word + "#" * (i % 8 == 0) for i, word in enumerate(words)),
+        "short words": " ".join(chr(97 + i % 26) + chr(97 + i // 26) for i in range(60)),
+        "long words": " ".join(word * 2 for word in words), "numbers": " ".join(str(1000 + i) for i in range(60)),
+        "repeated lines": prose + "\nyes\nyes\nyes", "bullets": "\n".join("- " + " ".join(words[i:i + 6]) for i in range(0, 60, 6)),
+        "teasers": "\n".join(" ".join(words[i:i + 6]) + " ..." for i in range(0, 60, 6)),
+    }
+    docs = spark.createDataFrame([(name, text, "host") for name, text in texts.items()], "doc_id string, text string, source string")
+    got = line_rules.line_rules(docs).collect()
+    assert not any(r.base_failed for r in got) and {r.doc_id for r in got if r.kept} == {"prose"}
+
+
 def best_phrases(docs, most, least, longest=5):
     counts, total, out = defaultdict(Counter), Counter(), []
     for text, lang in docs:
@@ -141,3 +157,18 @@ def test_empty_tables(spark):
     assert line_rules.line_rules(docs).isEmpty()
     assert collocations.collocations(docs).isEmpty()
     assert whitening.whiten(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
+
+
+def test_common_words_are_not_opened_first(spark, monkeypatch):
+    opened, store = [], collocations.stored
+
+    def watched(table, name):
+        done = store(table, name)
+        if name == "open-words":
+            opened.append(max(r.n for r in done.collect()))
+        return done
+
+    monkeypatch.setattr(collocations, "stored", watched)
+    rows = [(f"the r{i} s{i} the", "en") for i in range(40)] * 5
+    got = collocations.collocations(spark.createDataFrame(rows, "text string, lang string"), most=7, least=5, ahead=10)
+    assert got.count() == 7 and opened[0] == 5
