@@ -8,18 +8,12 @@ used to decide when to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tally.operators.joins import splittable
 
 
-def _partitions(rows: int, rows_per_partition: int = 200_000) -> int:
-    """Partitions for ``rows`` rows, about ``rows_per_partition`` each. Explicit repartitioning is not
-    coalesced by adaptive execution, so it is sized here."""
-    return max(1, -(-rows // rows_per_partition))
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -29,52 +23,84 @@ def pagerank(
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly; ranks sum to 1.
 
-    Iterates ``x(v) = (1 - d) / N + d * sum_{u->v} x(u) / outdeg(u)`` and lets dangling mass leak; with
-    uniform teleport and uniform dangling redistribution the true ranks are exactly ``x / sum(x)``, so no
-    global sum is needed inside the loop. Stops when no rank changed by more than ``tol`` relative in
-    one step, then normalizes once; raises ``RuntimeError`` if that takes more than ``max_iter`` steps.
+    Iterates ``r(v) = c + d * sum_{u->v} r(u) / outdeg(u)``, where ``c`` shares out evenly all rank that no
+    link passes on. As every step keeps the sum at 1, the steps only have to settle how rank is spread, not
+    how much of it there is. Nodes without outgoing links pass nothing on, so the steps leave them out; one
+    last step over all links ranks every node. Stops when no rank changed by more than ``tol`` relative in
+    one step; raises ``RuntimeError`` if that takes more than ``max_iter`` steps.
 
     Each step is one job: the new ranks are checkpointed (cutting lineage, so plans stay small and a
-    lost executor replays one step at most) while observed metrics measure the largest change in the
-    same pass. Edges are hash-partitioned by source and cached; the rank table is partitioned the same
-    way, so a step shuffles only the per-target contributions.
+    lost executor replays one step at most) while observed metrics measure the largest change and the rank
+    passed on in the same pass. Links join numbers instead of text ids and are cached by source in sorted
+    order, so a step shuffles ranks and per-target contributions but never the links.
     """
-    n = nodes.count()
-    n_parts = _partitions(max(n, edges.count()))
-    base = (1.0 - damping) / n
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    state = (
+    numbered = (
         nodes.select("id").join(out.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank"))
-        .repartition(n_parts, "id")
+        .select("id", "outdeg", F.monotonically_increasing_id().alias("node"))
         .checkpoint(eager=True)
     )
-    links = edges.select("src", "dst").repartition(n_parts, "src").persist()
+    n = numbered.count()
+    n_parts = _link_partitions(edges)
+    links = _numbered_links(numbered, edges).repartition(n_parts, "src").sortWithinPartitions("src").persist()
     try:
+        # ``passed`` is the share of its rank that a node's links pass on to nodes: all, unless links leave the graph.
+        sources = links.groupBy(F.col("src").alias("node"), "outdeg").agg((F.count(F.lit(1)) / F.col("outdeg")).alias("passed"))
+        state, seen = _observed_ranks(sources.withColumn("rank", F.lit(1.0 / n)))
+        onward = links.where("onward")
         for _ in range(max_iter):
-            shares = state.where(F.col("outdeg") > 0).select(
-                F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share")
-            )
-            incoming = links.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inc"))
-            stepped = state.join(incoming, "id", "left").select(
-                "id", "outdeg",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank"),
+            even = (1.0 - damping * (seen.get("passed") or 0.0)) / n
+            stepped = state.join(_incoming(state, onward), "node", "left").select(
+                "node", "outdeg", "passed",
+                (F.lit(even) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("prev"),
             )
-            watch = Observation("pagerank_step")
-            observed = stepped.observe(watch, F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"))
-            state = observed.select("id", "outdeg", "rank").checkpoint(eager=True)
-            change = watch.get.get("change")
-            if change is None or change < tol:
+            state, seen = _observed_ranks(stepped, F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")))
+            if seen.get("change") is None or seen["change"] < tol:
                 break
         else:
             raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
-        total = state.select(F.sum("rank")).first()[0]
-        return state.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+        even = (1.0 - damping * (seen.get("passed") or 0.0)) / n
+        return numbered.join(_incoming(state, links), "node", "left").select(
+            "id", (F.lit(even) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank")
+        ).checkpoint(eager=True)
     finally:
         links.unpersist()
 
 
+def _link_partitions(edges: DataFrame, links_per_partition: int = 50_000) -> int:
+    """Partitions of the cached links: as many as other shuffles have, but fewer for a small graph. Explicit
+    repartitioning is not coalesced by adaptive execution, so it is sized here."""
+    session = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(session, -(-edges.count() // links_per_partition)))
+
+
+def _numbered_links(numbered: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(src, dst, outdeg, onward)``: edges between node numbers, with the number of links of ``src`` and
+    whether ``dst`` has any."""
+    sources = numbered.where(F.col("outdeg").isNotNull()).select(F.col("id").alias("src"), F.col("node").alias("source"), "outdeg")
+    targets = numbered.select(F.col("id").alias("dst"), F.col("node").alias("target"), F.col("outdeg").isNotNull().alias("onward"))
+    return edges.select("src", "dst").join(targets, "dst").join(sources, "src").select(
+        F.col("source").alias("src"), F.col("target").alias("dst"), "outdeg", "onward"
+    )
+
+
+def _incoming(state: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, inc)``: the rank that links pass on to each of their targets."""
+    shares = state.select(F.col("node").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
+    return links.select("src", "dst").join(shares, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inc"))
+
+
+def _observed_ranks(ranks: DataFrame, change: Column | None = None) -> tuple[DataFrame, dict]:
+    """Checkpointed ranks with what was seen while writing them: the rank passed on and the largest ``change``."""
+    watch = Observation("pagerank_step")
+    measures = [F.sum(F.col("rank") * F.col("passed")).alias("passed")]
+    if change is not None:
+        measures.append(change.alias("change"))
+    state = ranks.observe(watch, *measures).select("node", "outdeg", "passed", "rank").checkpoint(eager=True)
+    return state, watch.get
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest id of its connected component (edges taken as undirected).
 

@@ -26,11 +26,9 @@ def video_graph(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both come from the latest crawl of every video, a shuffle of the whole listing table; iterative
     algorithms read them many times, so they are written once to the checkpoint folder.
     """
-    links = related_video_edges(videos)
-    nodes = videos.select(F.col("video_id").alias("id")).unionByName(
-        links.select(F.col("related_id").alias("id"))
-    ).distinct()
-    return nodes.checkpoint(eager=True), video_links(videos).checkpoint(eager=True)
+    edges = video_links(videos).checkpoint(eager=True)
+    nodes = videos.select(F.col("video_id").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    return nodes.checkpoint(eager=True), edges
 
 
 def related_video_pagerank(videos: DataFrame, tol: float = 1e-4) -> DataFrame:

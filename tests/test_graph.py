@@ -45,6 +45,39 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - v) / v < 1e-6
 
 
+def test_pagerank_settles_soon_when_many_nodes_have_no_links(spark):
+    # Five nodes that link to each other, each with one more target that links nowhere.
+    hubs = "abcde"
+    edges = [(s, t) for s in hubs for t in hubs if s != t] + [(s, s + "-leaf") for s in hubs]
+    nodes = sorted({x for e in edges for x in e})
+    ranks = graph.pagerank(spark.createDataFrame([(x,) for x in nodes], "id string"),
+                           spark.createDataFrame(edges, "src string, dst string"), tol=1e-4, max_iter=12)
+    got, want = {r.id: r.rank for r in ranks.collect()}, brute_pagerank(nodes, edges)
+    assert set(got) == set(want)
+    assert all(abs(got[x] - want[x]) / want[x] < 1e-4 for x in nodes)
+
+
+def test_rank_that_leaves_the_graph_is_spread_evenly(spark):
+    nodes, edges = frames(spark)
+    kept = nodes.where("id != 'x'")   # c links to x, which is no node here
+    got = {r.id: r.rank for r in graph.pagerank(kept, edges, tol=1e-9).collect()}
+    inside = [x for x in NODES if x != "x"]
+    links = [e for e in EDGES if e[0] != e[1]]
+    want = dict.fromkeys(inside, 1.0)
+    for _ in range(500):
+        want = {v: 0.15 + 0.85 * sum(want[s] / sum(s == q for q, _ in links) for s, t in links if t == v) for v in inside}
+    total = sum(want.values())
+    assert set(got) == set(inside)
+    assert all(abs(got[x] - want[x] / total) < 1e-8 for x in inside)
+
+
+def test_nodes_without_any_link_rank_alike(spark):
+    nodes, edges = frames(spark)
+    ranks = graph.pagerank(nodes, edges.where("src = 'none'")).collect()
+    assert sorted(r.id for r in ranks) == sorted(NODES)
+    assert all(abs(r.rank - 1 / len(NODES)) < 1e-12 for r in ranks)
+
+
 def test_components_match_union_find(spark):
     nodes, edges = frames(spark)
     got = {r.id: r.component for r in graph.connected_components(nodes, edges).collect()}
