rating_history_features: shuffle each rating whole, not as two rows

Symptom: the query shuffled 717 MB and read 1114 MB of it back for 4.55 million ratings (0.08 GB of Parquet).
Evidence: every rating crossed both time line shuffles as two rows, a question and an arrival (286 and 291 MB), and the shuffle that drops repeats was read four times, mostly to find keys with very many ratings.
Fix: a rating is shuffled whole and becomes question and arrival after the shuffle; it is sent twice only if its key is cut into hours and it arrived in another hour than it was made. Keys with very many ratings are found from the table itself, and their broadcast list holds at most 10,000 keys at any size of input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1245 -> 1116 s, shuffle 7.17 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 2.55 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 5874 -> 4771 s, shuffle 45.73 -> 30.98 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 15.34 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1358 -> 1118 s, shuffle 7.41 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 2.51 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,47 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.plans.snapshots import RATING_COLUMNS
 from tally.sources.tables import read_table
 
 
-def known_before(ratings: DataFrame, key: str, count: str, mean: str, many: int = 100_000) -> DataFrame:
+def known_before(
+    ratings: DataFrame, key: str, count: str, mean: str, many: int = 100_000, listed: DataFrame | None = None,
+) -> DataFrame:
     """Add the number and mean of the other ratings with the same ``key`` that had arrived when each was made.
 
-    Arrivals and questions ("what had arrived by now?") are put on one time line per key and summed up along it, which
-    takes one shuffle. The line of a key with more than ``many`` ratings is cut into hours, and each hour starts from the
-    sums of those before it, so such a key is spread over as many tasks as it has hours.
+    Arrivals and questions ("what had arrived by now?") are put on one time line per key and summed up along it. Each
+    rating is shuffled once, as a whole, and becomes a question and an arrival only where its time line is. The line of a
+    key with more than ``many`` ratings is cut into hours, and each hour starts from the sums of those before it, so such
+    a key is spread over as many tasks as it has hours.
+
+    ``ratings`` holds no row twice. ``listed`` has the same ratings, maybe with repeats; give it where it costs less to read.
     """
-    columns = ratings.columns
-    row = F.struct(*columns)
-    busy = ratings.groupBy(F.col(key).alias("busy")).count().where(F.col("count") > many)
+    listed = ratings if listed is None else listed
+    others = [c for c in ratings.columns if c != key]
+    # No other key holds more than one in 10,000 ratings, so the list stays short however many ratings there are.
+    busy = listed.groupBy(F.col(key).alias("busy")).count().where(F.col("count") > many).orderBy(
+        F.desc("count"), "busy").limit(10_000)
 
-    def events(asked: list[Column], arrived: list[Column]) -> DataFrame:
-        question = F.struct(F.col("rated_at").alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("rating"), *asked)
-        arrival = F.struct(F.col("loaded_at").alias("at"), F.lit(1).cast("long").alias("n"), "rating", *arrived)
-        both = ratings.select(F.col(key).alias("key"), F.inline(F.array(question, arrival))).where("n = 0 or at is not null")
-        return both.join(F.broadcast(busy), F.col("key").eqNullSafe(F.col("busy")), "left").withColumn(
-            "hour", F.when(F.col("count").isNotNull(), F.date_trunc("hour", "at")))
+    def placed(rows: DataFrame) -> DataFrame:
+        """Each rating in the hour it was made in (``asks``) and in the one it arrived in (``n`` is 1), often the same."""
+        hour = lambda at: F.when(F.col("count").isNotNull(), F.date_trunc("hour", at))
+        place = lambda at, asks, n: F.struct(hour(at).alias("hour"), F.lit(asks).alias("asks"), n.cast("long").alias("n"))
+        arrives = F.col("loaded_at").isNotNull()
+        apart = F.array(place("rated_at", True, F.lit(0)), place("loaded_at", False, arrives))
+        places = F.when(hour("rated_at").eqNullSafe(hour("loaded_at")), F.array(place("rated_at", True, arrives))).otherwise(apart)
+        return rows.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col("busy")), "left").select(
+            F.col(key).alias("key"), *(c for c in rows.columns if c != key), "count", F.inline(places))
 
     earlier = Window.partitionBy("key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    past = events([], []).where(F.col("count").isNotNull()).groupBy("key", "hour").agg(
-        F.sum("n").alias("n"), F.sum("rating").alias("rating")).select(
+    past = placed(listed).where(F.col("count").isNotNull()).distinct().groupBy("key", "hour").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("n") > 0, F.col("rating"))).alias("rating")).select(
         "key", "hour", F.sum("n").over(earlier).alias("n"), F.sum("rating").over(earlier).alias("rating"))
-    asked = events([row.alias("asked")], [F.when(F.lit(False), row).alias("asked")])
-    line = asked.drop("busy", "count").unionByName(past, allowMissingColumns=True)
+    lines = placed(ratings).drop("count").unionByName(past, allowMissingColumns=True).repartition("key", "hour")
+
+    row = F.struct(*others)
+    question = F.struct(F.col("rated_at").alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("rating"),
+                        F.when(F.col("asks"), row).alias("asked"))
+    arrival = F.struct(F.col("loaded_at").alias("at"), "n", "rating", F.when(F.lit(False), row).alias("asked"))
+    line = lines.select("key", "hour", F.inline(F.array(question, arrival))).where("n > 0 or asked is not null")
     # The sums of earlier hours have no time and come first. At equal times questions do: what arrives at that very
     # moment is not known yet.
     so_far = Window.partitionBy("key", "hour").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, -1)
-    summed = line.select("asked", F.sum("n").over(so_far).alias("n"), F.sum("rating").over(so_far).alias("total")).where(
+    summed = line.select("key", "asked", F.sum("n").over(so_far).alias("n"), F.sum("rating").over(so_far).alias("total")).where(
         F.col("asked").isNotNull())
     # A row that is stamped as loaded before it was made must not count for itself.
     itself = F.col("asked.loaded_at") < F.col("asked.rated_at")
-    others = lambda known, own: F.coalesce(F.col(known), F.lit(0)) - F.when(itself, own).otherwise(F.lit(0))
-    known = summed.select("asked.*", others("n", F.lit(1)).alias(count), others("total", F.col("asked.rating")).alias("total"))
-    return known.select(*columns, count, F.when(F.col(count) > 0, F.col("total") / F.col(count)).alias(mean))
+    without = lambda known, own: F.coalesce(F.col(known), F.lit(0)) - F.when(itself, own).otherwise(F.lit(0))
+    known = summed.select(F.col("key").alias(key), "asked.*", without("n", F.lit(1)).alias(count),
+                          without("total", F.col("asked.rating")).alias("total"))
+    return known.select(*ratings.columns, count, F.when(F.col(count) > 0, F.col("total") / F.col(count)).alias(mean))
 
 
 def rating_history_features(ratings: DataFrame) -> DataFrame:
@@ -52,8 +68,9 @@ def rating_history_features(ratings: DataFrame) -> DataFrame:
     no feature of one made before. Rows without a rating are left out; counts are 0 and means null where nothing was
     known. Values out of range count like any other.
     """
-    rows = ratings.select(*RATING_COLUMNS).where(F.col("rating").isNotNull()).distinct()
-    return known_before(known_before(rows, "movie_id", "movie_ratings", "movie_avg"), "user_id", "user_ratings", "user_avg")
+    listed = ratings.select(*RATING_COLUMNS).where(F.col("rating").isNotNull())
+    by_movie = known_before(listed.distinct(), "movie_id", "movie_ratings", "movie_avg", listed=listed)
+    return known_before(by_movie, "user_id", "user_ratings", "user_avg", listed=listed)
 
 
 RATING_HISTORY_FEATURES_SQL = """

@@ -72,6 +72,43 @@ def test_features_take_few_shuffles(spark):
     assert len(lines) <= 6, plan
 
 
+def shuffled_rows(df):
+    """Rows that all shuffles of a query write."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
+def test_each_rating_is_shuffled_once_per_step(spark):
+    rows = spark.range(3000).selectExpr(
+        "id % 7 AS user_id", "string(id % 5) AS movie_id", "4.0D AS rating", "timestamp_ntz'2021-01-01' + make_dt_interval(0, id) AS rated_at",
+        "timestamp_ntz'2021-01-01' + make_dt_interval(0, id, 5) AS loaded_at").coalesce(2)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert shuffled_rows(history.rating_history_features(rows)) < 3.1 * 3000  # repeats, movies, users
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_list_of_busy_keys_is_bounded(spark):
+    plan = history.rating_history_features(spark.createDataFrame([], RATINGS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("GlobalLimit 10000") == plan.count("AS busy") > 0
+
+
+def test_missing_keys_and_times_in_keys_cut_into_hours(spark):
+    numbers = random.Random(6)
+    maybe = lambda value: value if numbers.random() < 0.8 else None
+    rows = list({(n, maybe("a"), 3.0, maybe(at(9 * n)), maybe(at(9 * n + numbers.choice([-90, 0, 20, 300])))) for n in range(200)})
+    ratings = spark.createDataFrame(rows, RATINGS)
+    features = lambda **how: sorted(map(str, history.known_before(ratings, "movie_id", "n", "mean", **how).collect()))
+    assert features(many=10) == features(many=10, listed=ratings.union(ratings)) == features() and len(features()) == 200
+
+
 def test_category_views_follow_crawls(spark):
     d = lambda month, day=1: datetime.date(2021, month, day)
     rows = [("v1", "A", 10, d(1)), ("v1", "A", 15, d(1, 9)), ("v1", "A", 15, d(1, 9)), ("v1", "B", 40, d(3)),
