@@ -1,6 +1,6 @@
 """Reusable table operators. Each takes and returns DataFrames and stays lazy."""
 
-from tally.operators.aggregates import count_by, mean_by, share_of_total, sum_by
+from tally.operators.aggregates import busy_keys, count_by, mean_by, share_of_total, sum_by
 from tally.operators.joins import join_ratings
 from tally.operators.latest import latest_per_key, one_movie_per_id
 from tally.operators.ranking import (
@@ -18,6 +18,7 @@ from tally.operators.tokens import explode_tokens, filter_contains, genre_set, t
 
 __all__ = [
     "SnapshotTable",
+    "busy_keys",
     "check_k",
     "best_per_block_pair",
     "cosine_top_k",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.operators.aggregates import busy_keys
 from tally.plans.snapshots import RATING_COLUMNS
 from tally.sources.tables import read_table
 
@@ -23,9 +24,7 @@ def known_before(
     """
     listed = ratings if listed is None else listed
     others = [c for c in ratings.columns if c != key]
-    # No other key holds more than one in 10,000 ratings, so the list stays short however many ratings there are.
-    busy = listed.groupBy(F.col(key).alias("busy")).count().where(F.col("count") > many).orderBy(
-        F.desc("count"), "busy").limit(10_000)
+    busy = busy_keys(listed, key, many)
 
     def placed(rows: DataFrame) -> DataFrame:
         """Each rating in the hour it was made in (``asks``) and in the one it arrived in (``n`` is 1), often the same."""

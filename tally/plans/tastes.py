user_genre_tastes: shuffle ratings by user once for all steps

Symptom: the query shuffled 214 MB for 4.55 million ratings (0.08 GB of Parquet).
Evidence: the current ratings were picked by user and movie, which spreads a user over all tasks; so the sums per user and genre were shuffled with 4.3 million rows (72 MB), and again by user (15 MB).
Fix: ratings are shuffled by user, and the steps after that work in place. Users with more than 100,000 ratings, at most 10,000 of them, are found first and take the earlier way, so none of them fills one task. Both rankings of a user's genres share one sort.
Effect: at 1 GB of input CPU 512 -> 454 s, shuffle 2.36 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.66 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 675 -> 415 MB; at 6 GB of input CPU 2568 -> 1851 s, shuffle 17.94 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 9.97 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 671 -> 428 MB; with hot keys, at 1 GB of input CPU 450 -> 461 s, shuffle 1.77 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.63 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 642 -> 424 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.operators.aggregates import busy_keys
 from tally.operators.latest import one_movie_per_id
 from tally.operators.offsets import item_offsets
 from tally.operators.ranking import check_k, top_k_per_group
@@ -21,24 +22,39 @@ def _valid_ratings(ratings: DataFrame) -> DataFrame:
     return latest_ratings(ratings).where(F.col("rating").between(0.5, 5)).select("user_id", "movie_id", "rating")
 
 
-def user_genre_tastes(movies: DataFrame, ratings: DataFrame, k: int = 3, min_ratings: int = 5) -> DataFrame:
+def user_genre_tastes(
+    movies: DataFrame, ratings: DataFrame, k: int = 3, min_ratings: int = 5, many: int = 100_000,
+) -> DataFrame:
     """``(user_id, rank, genre, n_ratings, avg_rating, user_avg)``: the K genres that each user rates highest.
 
     A rating of a catalog movie counts for each of its genres, and once for ``user_avg``, also without any genre. Genres need
     ``min_ratings`` ratings by the user; ties go to the genre with more of them, then to the smaller name.
+
+    Ratings are shuffled by user once, and every step works on them in place. Those of users with more than ``many``
+    ratings would crowd single tasks, so each step shuffles them by keys of its own.
     """
     check_k(k)
     # The null entry stands for the user's ratings as a whole, so one aggregate gives both means.
     genres = F.concat(F.coalesce(genre_set("genres"), F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
     listed = one_movie_per_id(movies).select("movie_id", genres.alias("genres"))
-    means = _valid_ratings(ratings).join(listed, "movie_id").select(
-        "user_id", "rating", F.explode("genres").alias("genre")).groupBy("user_id", "genre").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-    overall = F.max(F.when(F.col("genre").isNull(), F.col("avg_rating"))).over(Window.partitionBy("user_id"))
-    known = means.withColumn("user_avg", overall).where(F.col("genre").isNotNull() & (F.col("n_ratings") >= min_ratings))
-    order = [F.desc("avg_rating"), F.desc("n_ratings"), F.asc("genre")]
-    return top_k_per_group(known, ["user_id"], order, k).select(
-        "user_id", "rank", "genre", "n_ratings", "avg_rating", "user_avg")
+
+    def tastes(rows: DataFrame) -> DataFrame:
+        means = _valid_ratings(rows).join(listed, "movie_id").select(
+            "user_id", "rating", F.explode("genres").alias("genre")).groupBy("user_id", "genre").agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+        order = [F.desc("avg_rating"), F.desc("n_ratings"), F.asc("genre")]
+        # In the order of the ranking, so that one sort serves both.
+        every_row = Window.partitionBy("user_id").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)
+        overall = F.max(F.when(F.col("genre").isNull(), F.col("avg_rating"))).over(every_row)
+        known = means.withColumn("user_avg", overall).where(F.col("genre").isNotNull() & (F.col("n_ratings") >= min_ratings))
+        return top_k_per_group(known, ["user_id"], order, k).select(
+            "user_id", "rank", "genre", "n_ratings", "avg_rating", "user_avg")
+
+    busy = F.broadcast(busy_keys(ratings, "user_id", many))
+    is_busy = F.col("user_id").eqNullSafe(F.col("busy"))
+    usual, most_active = (ratings.join(busy, is_busy, how) for how in ("left_anti", "left_semi"))
+    return tastes(usual.repartition("user_id")).union(tastes(most_active))
 
 
 USER_GENRE_TASTES_SQL = f"""

@@ -16,6 +16,23 @@ def tables_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+def shuffled_rows(spark, query) -> int:
+    """Rows that all shuffles write for the DataFrame that ``query()`` returns."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = query()
+        df.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.plans import catalog, history, videos
 
-from .conftest import tables_dir
+from .conftest import shuffled_rows, tables_dir
 
 RATINGS = "user_id long, movie_id string, rating double, rated_at timestamp_ntz, loaded_at timestamp_ntz"
 
@@ -72,27 +72,11 @@ def test_features_take_few_shuffles(spark):
     assert len(lines) <= 6, plan
 
 
-def shuffled_rows(df):
-    """Rows that all shuffles of a query write."""
-    df.collect()
-    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
-    while nodes:
-        node = nodes.pop()
-        nodes += [node.children().apply(i) for i in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            rows += node.metrics().apply("shuffleRecordsWritten").value()
-    return rows
-
-
 def test_each_rating_is_shuffled_once_per_step(spark):
     rows = spark.range(3000).selectExpr(
         "id % 7 AS user_id", "string(id % 5) AS movie_id", "4.0D AS rating", "timestamp_ntz'2021-01-01' + make_dt_interval(0, id) AS rated_at",
         "timestamp_ntz'2021-01-01' + make_dt_interval(0, id, 5) AS loaded_at").coalesce(2)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert shuffled_rows(history.rating_history_features(rows)) < 3.1 * 3000  # repeats, movies, users
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert shuffled_rows(spark, lambda: history.rating_history_features(rows)) < 3.1 * 3000  # repeats, movies, users
 
 
 def test_list_of_busy_keys_is_bounded(spark):

@@ -6,7 +6,7 @@ import pytest
 from tally.operators import offsets
 from tally.plans import tastes
 
-from .conftest import duck_for, tables_dir
+from .conftest import duck_for, shuffled_rows, tables_dir
 
 
 def solved(rows: list[tuple[int, str, float]], penalty: float = 5.0) -> dict[str, float]:
@@ -53,3 +53,31 @@ def test_fitting_steps_shuffle_only_sums(spark, monkeypatch):
     rows = spark.createDataFrame([(u, i, float(u * i % 3)) for u in range(9) for i in range(5)], "user long, item long, value double")
     assert offsets.item_offsets(rows, 5.0).count() == 5
     assert len(plans) == 2 and not any("ENSURE_REQUIREMENTS" in plan for plan in plans)
+
+
+def rated(spark, rows):
+    return spark.createDataFrame(rows, "user_id long, movie_id string, rating double, day int").selectExpr(
+        "user_id", "movie_id", "rating", "timestamp'2024-01-01' + make_interval(0, 0, 0, day) AS rated_at",
+        "timestamp'2024-01-02' + make_interval(0, 0, 0, day) AS loaded_at")
+
+
+def catalog(spark, n):
+    return spark.createDataFrame([(str(m), f"Film {m}", ["Drama|War", "War||War", "", None, "Drama|Crime"][m % 5]) for m in range(n)],
+                                 "movie_id string, title string, genres string")
+
+
+def test_tastes_of_very_active_users_follow_the_same_rules(spark):
+    # User 0 and the rows without a user come more than 100 times; ratings are repeated, corrected and out of range.
+    users = [*[0] * 4, *[None] * 3, *range(1, 7)]
+    rows = [(u, None if i % 41 == 0 else str(i * 7 % 45), [4.5, 3.0, None, 1.0, 9.0, 2.5][i % 6], i % 3)
+            for i, u in enumerate(users * 40)]
+    ratings, movies = rated(spark, rows + rows[:50]), catalog(spark, 40)
+    tastes_of = lambda **how: sorted(map(str, tastes.user_genre_tastes(movies, ratings, min_ratings=2, **how).collect()))
+    got = tastes_of()
+    assert got == tastes_of(many=100) == tastes_of(many=0)
+    assert {"user_id=None", "user_id=0", "user_id=6"} <= {row[4:].split(",")[0] for row in got}
+
+
+def test_tastes_shuffle_each_rating_once(spark):
+    n_ratings = spark.read.parquet(f"{tables_dir('sf0.1')}/ratings.parquet").count()
+    assert shuffled_rows(spark, lambda: tastes.run_user_genre_tastes(spark, tables_dir("sf0.1"))) < 1.2 * n_ratings
