op4_secret_scan: search texts for secrets only where a hint of one stands

Symptom: the scan took 301 CPU seconds a GB, 287 of them in Python.
Evidence: nearly all of it went into two patterns that ignore case and were tried at every character of every text, also where no word announces a secret.
Fix: Arrow first searches each column in one linear pass for what every secret has in or before it, such as the word token or 24 hex digits. Only texts with such a hint are searched further, and in lower case, where the patterns need not try both cases.
Effect: at 0.6 GB of input CPU 353 -> 122 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2751 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 69 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 164 -> 115 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +20,21 @@ from pyspark.sql import functions as F
 from tally.llm.words import slices
 from tally.sources import read_table
 
-#: Kinds with a fixed pattern, the group whose length counts and how long it must be.
+#: Kinds with a fixed pattern, the group whose length counts and how long it must be. ``assign`` is matched in lower case.
 PATTERNS = {
-    "assign": (re.compile(
-        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        re.IGNORECASE | re.ASCII), 2, 6),
+    "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 NOVEL = "novel"
 
-#: A word that announces a secret, then within a few characters a string with letters and digits. Dots may stand
-#: between its parts, two where a part is empty, but not at its ends.
+#: A word that announces a secret, then within a few characters a string with letters and digits, all in lower case. Dots
+#: may stand between its parts, two where a part is empty, but not at its ends.
 _SENSITIVE = re.compile(
-    r"(?:passphrase|password|passwd|pwd|secret|token|(?:api|private|access)[ _-]?key|credential|bearer"
-    r"|authorization|signature)[\s\S]{0,24}?(?<![A-Za-z0-9+/_=-])"
-    r"((?!\.)(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])(?=(?:[A-Za-z0-9+/_=-]|\.(?=\.?[A-Za-z0-9+/_=-])){16})"
-    r"[A-Za-z0-9+/_=-]+(?:\.{1,2}[A-Za-z0-9+/_=-]+)*)",
-    re.IGNORECASE | re.ASCII)
+    r"(?:passphrase|password|passwd|pwd|secret|token|api[ _-]?key|private[ _-]?key|access[ _-]?key|credential|bearer"
+    r"|authorization|signature)[\s\S]{0,24}?(?<![a-z0-9+/_=-])"
+    r"((?!\.)(?=[a-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[a-z])(?=(?:[a-z0-9+/_=-]|\.(?=\.?[a-z0-9+/_=-])){16})"
+    r"[a-z0-9+/_=-]+(?:\.{1,2}[a-z0-9+/_=-]+)*)")
 
 #: Places that hold secrets by their form: the body of a private key block, a password inside a URL, and a signature or
 #: key among the parameters of a link.
@@ -46,6 +44,13 @@ _PLACES = [
     re.compile(r"([?&])[\w.-]{0,40}(?:sig|signature|key|token|auth|secret|credential)=([A-Za-z0-9%+/_.~-]{16,})", re.IGNORECASE),
 ]
 
+#: Every secret has one of these in or before it, in either case. Arrow searches a whole column for them in one linear pass,
+#: so that only texts with one of them need the patterns above.
+_HINTS = "|".join([
+    "passphrase|password|passwd|pwd|secret|token|api[ _-]?key|private[ _-]?key|access[ _-]?key|credential|bearer",
+    "authorization|signature", "AKIA", "[0-9a-f]{24}", "-----BEGIN", "://[^/@]*@", "[?&][^?&=]*=",
+])
+
 _PART = re.compile(r"[^.]+")
 
 #: Names that code is full of, so that they count as known.
@@ -109,12 +114,14 @@ def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int,
     measure holds for private key blocks, passwords inside URLs and signatures in links, whatever words stand before them.
     """
     spans = []
+    # Only A to Z change, so positions stay. Searching for either case of each letter takes several times as long.
+    lower = text.encode().lower().decode()
     for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
-        for m in pattern.finditer(text):
+        for m in pattern.finditer(lower if kind == "assign" else text):
             if m.end(group) - m.start(group) >= least:
                 spans.append((m.start(), order, kind, m.end(), added_bytes(text, *m.span(group))))
     fixed = [(s[0], s[3]) for s in spans]
-    for m in _SENSITIVE.finditer(text):
+    for m in _SENSITIVE.finditer(lower):
         runs = _runs(text, *m.span(1), fixed)
         if any(_is_novel(text, run, novelty) for run in runs):
             for start, end in ((run[0][0], run[-1][1]) for run in runs):
@@ -128,12 +135,17 @@ def find_secrets(text: str, novelty: float = 0.75) -> list[tuple[str, int, int,
     return [(kind, start, end, added) for start, _, kind, end, added in sorted(spans)]
 
 
+def _hinted(texts: pa.Array) -> Iterator[tuple[str | None, bool | None]]:
+    """Each text, and whether it may hold secrets."""
+    return zip(texts.to_pylist(), pc.match_substring_regex(texts, _HINTS, ignore_case=True).to_pylist())
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                 ("added_bytes", pa.int32())]))
     for rows in slices(batches, "text"):
-        found = [[dict(zip(("kind", "start", "end", "added_bytes"), s)) for s in find_secrets(text or "")]
-                 for text in rows.column("text").to_pylist()]
+        found = [[dict(zip(("kind", "start", "end", "added_bytes"), s)) for s in find_secrets(text)] if hinted else []
+                 for text, hinted in _hinted(rows.column("text"))]
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found, kinds)], names=["doc_id", "secrets"])
 
 
@@ -154,7 +166,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, text_col):
             column = rows.column(at)
-            clean = pa.array([t and _redact(t, mark) for t in column.to_pylist()], column.type)
+            clean = pa.array([_redact(text, mark) if hinted else text for text, hinted in _hinted(column)], column.type)
             yield rows.set_column(at, rows.schema.field(at), clean)
 
     return docs.mapInArrow(run, docs.schema)
